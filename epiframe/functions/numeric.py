@@ -45,8 +45,10 @@ def ieee_divide(numerator: Column | str, denominator: Column | str) -> Column:
     """``a / b`` in doubles: NULL if either side is NULL, +-Inf for ``x/0``, NaN for ``0/0``."""
     a = _col(numerator).cast("double")
     b = _col(denominator).cast("double")
+    # Spark orders NaN above every number, so NaN is tested before the sign.
     by_zero = (
-        F.when(a > 0, F.lit(_INF))
+        F.when(F.isnan(a), F.lit(_NAN))
+        .when(a > 0, F.lit(_INF))
         .when(a < 0, F.lit(-_INF))
         .otherwise(F.lit(_NAN))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,7 @@ def build_session(
         builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -51,6 +53,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is the shared folder of its only executor.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="epiframe-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HIDDEN = r"(?is)<!--.*?(-->|$)|<script\b[^>]*>.*?(</script\s*>|$)|<style\b[^>]*>.*?(</style\s*>|$)"
-_ANCHOR = r"(?i)<a(?=[\s/>])([^>]*)>"
+_ANCHOR = r"(?i)<a([\s/][^>]*)?>"
 _HREF = r"""(?i)(?:^|[\s/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 # The five basic HTML entities and their characters; &amp; is decoded last so
 # that "&amp;lt;" becomes "&lt;" and not "<".
