@@ -166,3 +166,13 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, feed_path: str, store: Tabl
     """
     merge_batch(store, spec, read_feed(spark, feed_path, spec.schema), f"files:{input_fingerprint(spark, feed_path)}")
     return read_current(store, spec)
+
+
+def merge_batches(
+    store: TableStore, spec: FeedSpec, batches: Iterable[tuple[str, DataFrame]]
+) -> DataFrame:
+    """Merge delivery batches in order; batches merged before are skipped, so a
+    stopped run resumes after the last committed batch."""
+    for batch_id, batch in batches:
+        merge_batch(store, spec, batch, batch_id)
+    return read_current(store, spec)

@@ -30,7 +30,7 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
         whole = F.when(as_double == F.floor(as_double), as_double)
         return F.coalesce(text.try_cast(data_type), whole.try_cast(data_type))
     if isinstance(data_type, T.TimestampType):
-        return F.coalesce(text.try_cast("timestamp"), F.try_to_timestamp(text))
+        return text.try_cast("timestamp")
     if isinstance(data_type, T.StringType):
         return text
     return text.try_cast(data_type)
@@ -46,11 +46,11 @@ def read_feed_csv(
     names = [f.name for f in schema.fields]
     width = len(names)
     split_schema = ", ".join(f"c{i} string" for i in range(width))
-    lines = spark.read.text(path).where(F.length("value") > 0).select(
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where(F.length("value") > 0).select(
         F.input_file_name().alias("_file"),
         F.from_csv(F.col("value"), split_schema, {"mode": "PERMISSIVE"}).alias("_f"),
     )
-    fields = F.array(*[trim_to_null(F.col(f"_f.c{i}")) for i in range(width)])
+    fields = F.transform(F.array(*[F.col(f"_f.c{i}") for i in range(width)]), trim_to_null)
     lines = lines.select("_file", fields.alias("_fields"))
     is_header = F.lit(True)
     for name in names:
