@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space (space, tab, line breaks, form feed).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -15,7 +16,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_to_null(c: Column | str) -> Column:
     """Drop surrounding white space; empty text becomes NULL. Case is kept."""
-    trimmed = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    trimmed = F.trim(_col(c), F.lit(WHITE_SPACE))
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 

@@ -7,9 +7,10 @@ placed go to a quarantine table instead: rows with a NULL in a required key
 column, and keys whose greatest version holds differing rows (which one is
 right cannot be told).
 
-Plan: one shuffle on the key. A window finds each key's greatest version and
-an aggregate in the same partitioning compares the rows left at it, so repeated
-rows collapse and conflicts show as differing minimum and maximum rows.
+Plan: one shuffle on the key. Within each key's window the greatest version
+is found, and the rows left at it are compared whole (their smallest and
+largest row must be equal), so repeated rows collapse and conflicts show as
+differing rows. Keys hold a handful of rows, so no window can skew a task.
 """
 
 from __future__ import annotations
@@ -57,39 +58,33 @@ def latest_rows(
     missing = _missing_key(required)
     keyed = df.where(~missing)
 
+    by_key = Window.partitionBy(*key)
     if version is not None:
-        top = Window.partitionBy(*key)
-        keyed = keyed.withColumn("_top_version", F.max(version).over(top)).where(
+        keyed = keyed.withColumn("_top_version", F.max(version).over(by_key)).where(
             F.col(version) == F.col("_top_version")
-        )
+        ).drop("_top_version")
+    # Rows left for a key agree when their smallest and largest value rows are
+    # equal; an exact comparison of whole rows, done inside the key's window.
     row = F.struct(*[F.col(c) for c in values])
-    grouped = keyed.groupBy(*key).agg(
-        F.min(row).alias("_low"), F.max(row).alias("_high"), F.count(F.lit(1)).alias("_n")
+    flagged = keyed.withColumns(
+        {
+            "_low": F.min(row).over(by_key),
+            "_high": F.max(row).over(by_key),
+            # Any one of agreeing rows will do; ordering by the key adds no sort.
+            "_pick": F.row_number().over(by_key.orderBy(*key)),
+        }
     )
-    agreed = grouped.where(F.col("_low") == F.col("_high"))
-    current = agreed.select(
-        *[F.col(c) if c in key else F.col(f"_low.{c}").alias(c) for c in columns]
-    )
-
-    conflicts = grouped.where(F.col("_low") != F.col("_high")).select(*key)
-    conflict_rows = keyed.join(conflicts, on=_null_safe(key, keyed, conflicts), how="left_semi")
+    agreed = F.col("_low") == F.col("_high")
+    current = flagged.where(agreed & (F.col("_pick") == 1)).select(*columns)
+    conflict_rows = flagged.where(~agreed).select(*columns)
     quarantine = (
         df.where(missing)
         .withColumn("reason", F.lit(QUARANTINE_NULL_KEY))
-        .unionByName(
-            conflict_rows.select(*columns).withColumn("reason", F.lit(QUARANTINE_CONFLICT))
-        )
+        .unionByName(conflict_rows.withColumn("reason", F.lit(QUARANTINE_CONFLICT)))
     )
     return current, quarantine
 
 
-def _null_safe(key: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = F.lit(True)
-    for c in key:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def current_rows(
     df: DataFrame,
     key: Sequence[str],

@@ -11,6 +11,7 @@ from epiframe.plans.sql_rules import (
     div_sql,
     round_sql,
     strict_sum_sql,
+    trim_sql,
     week_number_sql,
     week_year_sql,
 )
@@ -256,9 +257,7 @@ SHARE_COMPARISON_SQL = (
 
 OVERVIEW_REFRESH_SQL = (
     f"WITH {_overview_ctes('hosp_weekly')}, touched AS (SELECT DISTINCT "
-    f"regexp_replace(geoRegion, '^\\s+|\\s+$', '', 'g') AS g, date AS d, "
-    f"CASE WHEN regexp_replace(altersklasse, '^\\s+|\\s+$', '', 'g') = '' THEN NULL "
-    f"ELSE regexp_replace(altersklasse, '^\\s+|\\s+$', '', 'g') END AS a FROM hosp_weekly "
+    f"{trim_sql('geoRegion')} AS g, date AS d, {trim_sql('altersklasse')} AS a FROM hosp_weekly "
     f"WHERE version > TIMESTAMPTZ '2022-06-30 00:00:00+00') "
     f"SELECT o.* FROM overview o SEMI JOIN touched t ON o.geoRegion = t.g AND o.date = t.d "
     f"AND o.altersklasse IS NOT DISTINCT FROM t.a"

@@ -12,9 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 
+# Space, tab, line feed, carriage return, form feed and vertical tab.
+WHITE_SPACE_SQL = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
+
 def trim_sql(x: str) -> str:
     """Trim surrounding white space; empty text becomes NULL."""
-    t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({x}, {WHITE_SPACE_SQL})"
     return f"(CASE WHEN {t} = '' THEN NULL ELSE {t} END)"
 
 

@@ -7,6 +7,7 @@ import pytest
 from epiframe import analyses as A
 from epiframe.plans import cohorts_sql as C
 from epiframe.plans import daily_sql as D
+from epiframe.plans.sql_rules import trim_sql
 from epiframe.sources import portal_sql as P
 from tests.compare import duck_connection, rows_differ
 
@@ -89,7 +90,7 @@ def test_approximate_summaries_within_bounds(spark, data_root, name):
     if name == "approx_reporting_regions":
         con = duck_connection(folder)
         exact = dict(con.sql(
-            "SELECT datum, count(DISTINCT regexp_replace(geoRegion, '^\\s+|\\s+$', '', 'g')) FROM tests_daily "
+            f"SELECT datum, count(DISTINCT {trim_sql('geoRegion')}) FROM tests_daily "
             "WHERE geoRegion IS NOT NULL AND datum IS NOT NULL GROUP BY datum"
         ).fetchall())
         got = {r.datum: r.regions for r in A.approx_reporting_regions(spark, folder).collect()}
