@@ -22,16 +22,24 @@ from epiframe.sources.feeds import read_table
 DEFAULT_CUTOFF = datetime(2022, 6, 30, 0, 0, 0, tzinfo=timezone.utc)
 
 
+# Weekly work is clustered by region and week: a region-week holds a few dozen
+# rows, and both the current-row step and every cell window fall inside it.
+WEEK_CLUSTER = ("geoRegion", "date")
+# Daily series are clustered by region: trailing windows need a region's days
+# together, and a region's history is bounded by the number of days.
+REGION_CLUSTER = ("geoRegion",)
+
+
 def _weekly(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    return current_weekly(read_table(spark, folder, feed))
+    return current_weekly(read_table(spark, folder, feed), WEEK_CLUSTER)
 
 
 def _panel(spark: SparkSession, folder: str, feed: str = "hosp_weekly") -> DataFrame:
     return cohorts.weekly_panel(_weekly(spark, folder, feed))
 
 
-def _tests(spark: SparkSession, folder: str) -> DataFrame:
-    return current_tests(read_table(spark, folder, "tests_daily"))
+def _tests(spark: SparkSession, folder: str, cluster_by=()) -> DataFrame:
+    return current_tests(read_table(spark, folder, "tests_daily"), cluster_by)
 
 
 # ---- weekly admissions -------------------------------------------------------
@@ -177,19 +185,19 @@ def current_tests_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def testing_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.testing_trends(_tests(spark, folder))
+    return daily.testing_trends(_tests(spark, folder, REGION_CLUSTER))
 
 
 def testing_trends_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.testing_trends_by_region(_tests(spark, folder))
+    return daily.testing_trends_by_region(_tests(spark, folder, REGION_CLUSTER))
 
 
 def calendar_rolling_tests(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.calendar_rolling_tests(_tests(spark, folder))
+    return daily.calendar_rolling_tests(_tests(spark, folder, REGION_CLUSTER))
 
 
 def weekly_tests_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.weekly_tests_by_region(_tests(spark, folder))
+    return daily.weekly_tests_by_region(_tests(spark, folder, REGION_CLUSTER))
 
 
 def canton_daily_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +205,7 @@ def canton_daily_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_days(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.missing_days(_tests(spark, folder))
+    return daily.missing_days(_tests(spark, folder, REGION_CLUSTER))
 
 
 def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +263,9 @@ def total_rows_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_total_check(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.running_total_check(current_hosp_weekly(spark, folder))
+    # A series is one region's age and status over all weeks, so cluster by region.
+    raw = read_table(spark, folder, "hosp_weekly")
+    return checks.running_total_check(current_weekly(raw, REGION_CLUSTER))
 
 
 # ---- portal pages ------------------------------------------------------------

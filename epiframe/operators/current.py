@@ -7,10 +7,11 @@ placed go to a quarantine table instead: rows with a NULL in a required key
 column, and keys whose greatest version holds differing rows (which one is
 right cannot be told).
 
-Plan: one shuffle on the key. Within each key's window the greatest version
-is found, and the rows left at it are compared whole (their smallest and
-largest row must be equal), so repeated rows collapse and conflicts show as
-differing rows. Keys hold a handful of rows, so no window can skew a task.
+Plan: one aggregate on the key, combined map-side before its shuffle, so a
+key delivered many times or revised often never gathers its copies in one
+task. The rows left at the greatest version are compared whole (their
+smallest and largest row must be equal). Only the rows of conflicting keys,
+a small set, are looked up again for the quarantine.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.text import trim_to_null
 
+# Sorts after every negated timestamp, so a NULL version never wins.
+_LATEST_LAST = 2**63 - 1
 QUARANTINE_NULL_KEY = "null_key"
 QUARANTINE_CONFLICT = "conflicting_rows"
 
@@ -43,6 +46,7 @@ def latest_rows(
     key: Sequence[str],
     required: Sequence[str],
     version: str | None = "version",
+    cluster_by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into its current rows and its quarantined rows.
 
@@ -51,32 +55,42 @@ def latest_rows(
     a key is a candidate, so a key with differing rows is quarantined.
 
     Returns ``(current, quarantine)``. ``current`` has the columns of ``df`` in
-    their order; ``quarantine`` adds a ``reason`` column.
+    their order, partitioned by ``cluster_by`` when given; ``quarantine`` adds a
+    ``reason`` column.
     """
     columns = df.columns
     values = [c for c in columns if c not in key]
     missing = _missing_key(required)
     keyed = df.where(~missing)
 
-    by_key = Window.partitionBy(*key)
+    # One aggregate per key, combined map-side before the shuffle, so repeated
+    # rows and revisions of a hot key shrink to one row per task before they
+    # move. "high" is the greatest row of the greatest version and "low" the
+    # smallest row of that version (negated version first); they are equal
+    # exactly when the rows left at the greatest version agree.
+    row = [F.col(c) for c in values]
     if version is not None:
-        keyed = keyed.withColumn("_top_version", F.max(version).over(by_key)).where(
-            F.col(version) == F.col("_top_version")
-        ).drop("_top_version")
-    # Rows left for a key agree when their smallest and largest value rows are
-    # equal; an exact comparison of whole rows, done inside the key's window.
-    row = F.struct(*[F.col(c) for c in values])
-    flagged = keyed.withColumns(
-        {
-            "_low": F.min(row).over(by_key),
-            "_high": F.max(row).over(by_key),
-            # Any one of agreeing rows will do; ordering by the key adds no sort.
-            "_pick": F.row_number().over(by_key.orderBy(*key)),
-        }
+        stamp = F.unix_micros(F.col(version))
+        first = F.coalesce(-stamp, F.lit(_LATEST_LAST))
+        high, low = F.struct(stamp.alias("_v"), *row), F.struct(first.alias("_v"), *row)
+    else:
+        high = low = F.struct(*row)
+    grouped = keyed.groupBy(*key).agg(F.max(high).alias("_high"), F.min(low).alias("_low"))
+    agreed = F.struct(*[F.col(f"_high.{c}") for c in values]) == F.struct(
+        *[F.col(f"_low.{c}") for c in values]
     )
-    agreed = F.col("_low") == F.col("_high")
-    current = flagged.where(agreed & (F.col("_pick") == 1)).select(*columns)
-    conflict_rows = flagged.where(~agreed).select(*columns)
+    current = grouped.where(agreed).select(
+        *[F.col(c) if c in key else F.col(f"_high.{c}").alias(c) for c in columns]
+    )
+    if cluster_by:
+        current = current.repartition(*cluster_by)
+    conflict_keys = grouped.where(~agreed).select(*key)
+    conflict_rows = keyed.join(conflict_keys, on=_null_safe(key, keyed, conflict_keys), how="left_semi")
+    if version is not None:
+        top = Window.partitionBy(*key)
+        conflict_rows = conflict_rows.withColumn("_top", F.max(version).over(top)).where(
+            F.col(version) == F.col("_top")
+        ).drop("_top")
     quarantine = (
         df.where(missing)
         .withColumn("reason", F.lit(QUARANTINE_NULL_KEY))
@@ -85,15 +99,28 @@ def latest_rows(
     return current, quarantine
 
 
+def _null_safe(key: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
+    cond = F.lit(True)
+    for c in key:
+        cond = cond & left[c].eqNullSafe(right[c])
+    return cond
+
+
 def current_rows(
     df: DataFrame,
     key: Sequence[str],
     required: Sequence[str],
     text_columns: Sequence[str],
     version: str | None = "version",
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Current table of a raw feed: trim text, then keep each key's latest row."""
-    current, _ = latest_rows(normalise_text(df, text_columns), key, required, version)
+    """Current table of a raw feed: trim text, then keep each key's latest row.
+
+    ``cluster_by`` (some of the key's columns) partitions the current rows by
+    those columns, so several following windows over groups that contain them
+    share one shuffle of the (already deduplicated) current rows.
+    """
+    current, _ = latest_rows(normalise_text(df, text_columns), key, required, version, cluster_by)
     return current
 
 
@@ -111,14 +138,14 @@ CAPACITY_REQUIRED = ("geoRegion", "date")
 CAPACITY_TEXT = ("geoRegion",)
 
 
-def current_weekly(raw: DataFrame) -> DataFrame:
+def current_weekly(raw: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Current rows of a weekly admissions or deaths feed."""
-    return current_rows(raw, HOSP_KEY, HOSP_REQUIRED, HOSP_TEXT)
+    return current_rows(raw, HOSP_KEY, HOSP_REQUIRED, HOSP_TEXT, cluster_by=cluster_by)
 
 
-def current_tests(raw: DataFrame) -> DataFrame:
+def current_tests(raw: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Current rows of the daily test feed."""
-    return current_rows(raw, TESTS_KEY, TESTS_REQUIRED, TESTS_TEXT)
+    return current_rows(raw, TESTS_KEY, TESTS_REQUIRED, TESTS_TEXT, cluster_by=cluster_by)
 
 
 def current_capacity(raw: DataFrame) -> DataFrame:
