@@ -22,6 +22,20 @@ from pyspark.sql import types as T
 from epiframe.functions.text import trim_to_null
 
 MISSING = ("NA",)
+# Up to this many files the header table (one short row per file) is broadcast.
+BROADCAST_FILES = 100000
+
+
+def _file_count(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    n = 0
+    while files.hasNext() and n <= BROADCAST_FILES:
+        files.next()
+        n += 1
+    return n
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -56,6 +70,10 @@ def read_feed_csv(
     for name in names:
         is_header = is_header & F.coalesce(F.array_contains(F.col("_fields"), name), F.lit(False))
     headers = lines.where(is_header).select("_file", F.col("_fields").alias("_header"))
+    # One header row per file: broadcast it when the file count is known to be
+    # small, so a file holding most of the rows never skews a shuffle join.
+    if _file_count(spark, path) <= BROADCAST_FILES:
+        headers = F.broadcast(headers)
     data = lines.where(~is_header).join(headers, "_file")
     values = {}
     for field in schema.fields:
