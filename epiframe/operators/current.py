@@ -10,15 +10,15 @@ right cannot be told).
 Plan: one aggregate on the key, combined map-side before its shuffle, so a
 key delivered many times or revised often never gathers its copies in one
 task. The rows left at the greatest version are compared whole (their
-smallest and largest row must be equal). Only the rows of conflicting keys,
-a small set, are looked up again for the quarantine.
+smallest and largest row must be equal); a conflicting key is quarantined
+with those two differing rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions.text import trim_to_null
@@ -84,13 +84,15 @@ def latest_rows(
     )
     if cluster_by:
         current = current.repartition(*cluster_by)
-    conflict_keys = grouped.where(~agreed).select(*key)
-    conflict_rows = keyed.join(conflict_keys, on=_null_safe(key, keyed, conflict_keys), how="left_semi")
-    if version is not None:
-        top = Window.partitionBy(*key)
-        conflict_rows = conflict_rows.withColumn("_top", F.max(version).over(top)).where(
-            F.col(version) == F.col("_top")
-        ).drop("_top")
+    # A conflicting key is described by its smallest and largest rows at the
+    # greatest version; later merges compare new rows with these two.
+    sides = F.array(
+        *[
+            F.struct(*[F.col(c) if c in key else F.col(f"{side}.{c}").alias(c) for c in columns])
+            for side in ("_high", "_low")
+        ]
+    )
+    conflict_rows = grouped.where(~agreed).select(F.inline(sides)).dropDuplicates()
     quarantine = (
         df.where(missing)
         .withColumn("reason", F.lit(QUARANTINE_NULL_KEY))
@@ -99,13 +101,6 @@ def latest_rows(
     return current, quarantine
 
 
-def _null_safe(key: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = F.lit(True)
-    for c in key:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def current_rows(
     df: DataFrame,
     key: Sequence[str],

@@ -130,3 +130,19 @@ def test_csv_columns_bound_by_header(spark, scratch):
         (202105, "CH", "80+", "not_vaccinated", 100000, 7, None, 1.5, dt.datetime(2021, 2, 9, 8, 0)),
         (202106, "CH", None, "all", 2, 3, 1000, None, dt.datetime(2021, 2, 16, 7, 0, 0, 500000)),
     ]
+
+
+def test_stream_resumes_with_new_files_only(spark, data_root, scratch):
+    raw = read_table(spark, os.path.join(data_root, "odd"), "tests_daily")
+    tagged = raw.withColumn("_p", F.pmod(F.xxhash64(*raw.columns), F.lit(4)))
+    folder = f"{scratch}/arrivals"
+    for part in (0, 1):
+        tagged.where(F.col("_p") == part).drop("_p").write.parquet(f"{folder}/part={part}")
+    root = f"{scratch}/resume"
+    files = f"{folder}/*/*.parquet"
+    first = streams.canton_stream_daily(spark, files, root)
+    assert _same(first, daily.canton_daily_tests(current_tests(tagged.where(F.col("_p") <= 1).drop("_p"))))
+    for part in (2, 3):
+        tagged.where(F.col("_p") == part).drop("_p").write.parquet(f"{folder}/part={part}")
+    final = streams.canton_stream_daily(spark, files, root)
+    assert _same(final, daily.canton_daily_tests(current_tests(raw)))
