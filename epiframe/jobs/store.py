@@ -132,9 +132,11 @@ class TableStore:
             df.write.mode("errorifexists").parquet(target)
             return folder, [folder]
         sliced = df.withColumn(SLICE, F.coalesce(slice_by.cast("string"), F.lit(_NO_SLICE)))
-        # Range partitioning keeps each task on few slices and balances a large
-        # slice over many tasks, so files stay few and no task takes a whole slice.
-        sliced.repartitionByRange(F.col(SLICE)).write.mode("errorifexists").partitionBy(
+        # Range partitioning on (slice, row hash) keeps each task on one or two
+        # slices, so files stay few, and spreads a large slice over many tasks,
+        # so no task writes a whole slice.
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        sliced.repartitionByRange(F.col(SLICE), spread).write.mode("errorifexists").partitionBy(
             SLICE
         ).parquet(target)
         found: dict[str, list[str]] = {}
