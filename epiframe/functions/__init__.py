@@ -16,6 +16,7 @@ from epiframe.functions.numeric import (
 )
 from epiframe.functions.text import (
     concat_strict,
+    label_two_ways,
     pad_left,
     paste,
     trim_to_null,
@@ -25,6 +26,7 @@ __all__ = [
     "concat_strict",
     "day_week",
     "ieee_divide",
+    "label_two_ways",
     "pad_left",
     "paste",
     "round_half_even",

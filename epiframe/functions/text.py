@@ -39,3 +39,8 @@ def concat_strict(*parts: Column | str, sep: str = "") -> Column:
             items.append(F.lit(sep))
         items.append(_col(p).cast("string"))
     return F.concat(*items)
+
+
+def label_two_ways(test: Column, when_true: str, when_false: str) -> Column:
+    """Recode a condition into one of two labels; a NULL condition gives NULL."""
+    return F.when(test, F.lit(when_true)).when(~test, F.lit(when_false))

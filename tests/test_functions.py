@@ -79,3 +79,10 @@ def test_text_rules(spark):
     assert _one(spark, concat_strict("s", F.lit("b"), sep=": "), rows, "s string") == ["5: b", "123: b", None]
     got = _one(spark, trim_to_null("s"), [("  a b \t",), ("   ",), ("",)], "s string")
     assert got == ["a b", None, None]
+
+
+def test_two_way_label_keeps_null(spark):
+    from epiframe.functions import label_two_ways
+
+    got = _one(spark, label_two_ways(F.col("x") > 0, "up", "down"), [(1,), (-1,), (None,)], "x int")
+    assert got == ["up", "down", None]
