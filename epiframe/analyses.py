@@ -280,3 +280,15 @@ def feed_download_url(spark: SparkSession, folder: str, n: int = 21) -> DataFram
 
 def latest_feed_urls(spark: SparkSession, folder: str, n: int = 21) -> DataFrame:
     return portal.latest_links(read_table(spark, folder, "portal_pages"), n)
+
+
+# ---- further analyses ----------------------------------------------------------
+
+def canton_weekly_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly positive tests per 100,000 residents per canton."""
+    return daily.canton_weekly_incidence(_tests(spark, folder))
+
+
+def deaths_per_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per 100 admissions per region, week, age class and status."""
+    return cohorts.deaths_per_admissions(hosp_panel(spark, folder), death_panel(spark, folder))

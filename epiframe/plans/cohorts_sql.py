@@ -22,12 +22,12 @@ _PANEL_COLS = (
 )
 
 
-def _panel_ctes(table: str, where: str = "") -> str:
+def _panel_ctes(table: str, where: str = "", cur: str = "cur", panel: str = "panel") -> str:
     return (
-        current_weekly_ctes("cur", table, where)
-        + f", panel AS (SELECT geoRegion, date, {week_year_sql('date')} AS year, "
+        current_weekly_ctes(cur, table, where)
+        + f", {panel} AS (SELECT geoRegion, date, {week_year_sql('date')} AS year, "
         f"{week_number_sql('date')} AS kw, altersklasse, vaccination_status, entries, sumTotal, "
-        f"pop, inz_entries FROM cur WHERE altersklasse IS NOT NULL "
+        f"pop, inz_entries FROM {cur} WHERE altersklasse IS NOT NULL "
         f"AND altersklasse NOT IN ('Unbekannt', 'all') "
         f"AND vaccination_status IN ('fully_vaccinated', 'not_vaccinated'))"
     )
@@ -262,3 +262,13 @@ OVERVIEW_REFRESH_SQL = (
     f"SELECT o.* FROM overview o SEMI JOIN touched t ON o.geoRegion = t.g AND o.date = t.d "
     f"AND o.altersklasse IS NOT DISTINCT FROM t.a"
 )
+
+DEATHS_PER_ADMISSIONS_SQL = (
+    f"WITH {_panel_ctes('hosp_weekly')}, hp AS (SELECT * FROM panel), "
+    f"{_panel_ctes('death_weekly', cur='dcur', panel='dpanel')}, "
+    f"j AS (SELECT h.geoRegion, h.date, h.year, h.kw, h.altersklasse, h.vaccination_status, "
+    f"h.entries AS admissions, d.entries AS deaths, {div_sql('d.entries', 'h.entries')} * 100.0 AS r "
+    f"FROM hp h LEFT JOIN dpanel d ON h.geoRegion = d.geoRegion AND h.date = d.date "
+    f"AND h.altersklasse = d.altersklasse AND h.vaccination_status = d.vaccination_status) "
+    f"SELECT * EXCLUDE (r), {round_sql('r', 2)} AS deaths_per_100 FROM j"
+)

@@ -225,3 +225,34 @@ def top_positivity_regions(
         "rank", F.row_number().over(Window.partitionBy("year", "kw").orderBy(*order))
     ).where(F.col("rank") <= k)
     return ranked.select("year", "kw", "rank", "geoRegion", "tests", "positivity")
+
+
+def canton_weekly_incidence(current: DataFrame) -> DataFrame:
+    """Weekly positive tests per 100,000 residents per canton.
+
+    Residents are the sum over the canton's districts of each district's
+    largest published population in that week. Positives skip NULL terms and
+    ``null_rows`` counts the district days without a positive count. Both
+    aggregates combine map-side, so a large canton does not load one task.
+    """
+    weekly_district = (
+        current.withColumn("canton", trim_to_null("canton"))
+        .where(F.col("canton").isNotNull())
+        .withColumns({"year": F.year("datum"), "kw": day_week("datum")})
+        .groupBy("canton", "year", "kw", "geoRegion")
+        .agg(
+            F.sum("entries_pos").alias("positives"),
+            F.count(F.when(F.col("entries_pos").isNull(), F.lit(1))).alias("null_rows"),
+            F.max("pop").alias("pop"),
+        )
+    )
+    weekly = weekly_district.groupBy("canton", "year", "kw").agg(
+        F.count(F.lit(1)).alias("districts"),
+        F.sum("positives").alias("positives"),
+        F.sum("null_rows").alias("null_rows"),
+        F.sum("pop").alias("population"),
+    )
+    return weekly.withColumn(
+        "incidence",
+        round_half_even(ieee_divide("positives", "population") * F.lit(100000.0), 2),
+    )

@@ -172,3 +172,14 @@ RUNNING_TOTAL_CHECK_SQL = (
     "FROM cur WINDOW w AS (PARTITION BY geoRegion, altersklasse, vaccination_status ORDER BY date "
     "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) SELECT *, sumTotal = expected AS matches FROM r"
 )
+
+CANTON_WEEKLY_INCIDENCE_SQL = (
+    f"WITH {current_tests_ctes('cur')}, d AS (SELECT canton, CAST(year(datum) AS INTEGER) AS year, "
+    f"{day_week_sql('datum')} AS kw, geoRegion, sum(entries_pos) AS positives, "
+    f"count(*) FILTER (WHERE entries_pos IS NULL) AS null_rows, max(pop) AS pop FROM cur "
+    f"WHERE canton IS NOT NULL GROUP BY ALL), w AS (SELECT canton, year, kw, count(*) AS districts, "
+    f"CAST(sum(positives) AS BIGINT) AS positives, CAST(sum(null_rows) AS BIGINT) AS null_rows, "
+    f"CAST(sum(pop) AS BIGINT) AS population FROM d GROUP BY canton, year, kw), "
+    f"x AS (SELECT *, {div_sql('positives', 'population')} * 100000.0 AS r FROM w) "
+    f"SELECT * EXCLUDE (r), {round_sql('r', 2)} AS incidence FROM x"
+)

@@ -63,6 +63,8 @@ PAIRS = {
     "page_links": P.PAGE_LINKS_SQL,
     "feed_download_url": P.FEED_DOWNLOAD_URL_SQL,
     "latest_feed_urls": P.LATEST_FEED_URLS_SQL,
+    "canton_weekly_incidence": D.CANTON_WEEKLY_INCIDENCE_SQL,
+    "deaths_per_admissions": C.DEATHS_PER_ADMISSIONS_SQL,
 }
 
 FOLDERS = ["odd", "sf0.01"]
