@@ -146,3 +146,29 @@ def test_stream_resumes_with_new_files_only(spark, data_root, scratch):
         tagged.where(F.col("_p") == part).drop("_p").write.parquet(f"{folder}/part={part}")
     final = streams.canton_stream_daily(spark, files, root)
     assert _same(final, daily.canton_daily_tests(current_tests(raw)))
+
+
+def test_chart_refresh_writes_each_chart_dataset(spark, data_root, scratch):
+    from epiframe.plans import charts
+
+    folder = os.path.join(data_root, "odd")
+    feeds, out = TableStore(spark, f"{scratch}/feeds"), TableStore(spark, f"{scratch}/reports")
+    summary = reports.chart_refresh(
+        spark, f"{folder}/hosp_weekly.parquet", f"{folder}/death_weekly.parquet", feeds, out
+    )
+    panel = cohorts.weekly_panel(current_weekly(read_table(spark, folder, "hosp_weekly")))
+    overview = cohorts.cohort_overview(panel)
+    expected = {
+        "hosp_incidence_series": charts.incidence_series(overview),
+        "actual_vs_counterfactual": charts.actual_vs_counterfactual(overview),
+        "counterfactual_by_week_number": charts.counterfactual_by_week_number(cohorts.counterfactual(panel)),
+        "death_incidence_series": charts.incidence_series(
+            cohorts.weekly_panel(current_weekly(read_table(spark, folder, "death_weekly"))), since=False
+        ),
+        "share_comparison": charts.share_comparison(cohorts.period_overview(cohorts.period_shares(overview))),
+    }
+    counts = {(r.chart, r.geoRegion): r.rows for r in summary.collect()}
+    for name, df in expected.items():
+        assert _same(out.read(name), df), name
+        per_region = {g: n for (c, g), n in counts.items() if c == name}
+        assert sum(per_region.values()) == df.count()
