@@ -12,6 +12,7 @@ START = dt.date(2021, 1, 1)
 
 
 def _series(region="CH", days=15, skip=(), null_pos=()):
+    """A made-up daily series: 100 tests a day, ``i`` positives on day ``i``."""
     rows = []
     for i in range(1, days + 1):
         if i in skip:
