@@ -292,3 +292,16 @@ def canton_weekly_incidence(spark: SparkSession, folder: str) -> DataFrame:
 def deaths_per_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Deaths per 100 admissions per region, week, age class and status."""
     return cohorts.deaths_per_admissions(hosp_panel(spark, folder), death_panel(spark, folder))
+
+
+def hosp_rolling_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing four-week admissions per 100,000 per region, age class and status."""
+    # Series run over all weeks of a region, so cluster the current rows by region.
+    raw = read_table(spark, folder, "hosp_weekly")
+    return cohorts.rolling_incidence(cohorts.weekly_panel(current_weekly(raw, REGION_CLUSTER)))
+
+
+def capacity_rolling_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 7-day means of every capacity measure per region and day."""
+    raw = read_table(spark, folder, "capacity_daily")
+    return capacity.rolling_means(current_capacity(raw, REGION_CLUSTER))

@@ -34,3 +34,14 @@ def day_week(c: Column | str) -> Column:
 def week_key_text(year: Column | str, kw: Column | str) -> Column:
     """The text key ``YYYYWW``: year followed by the week padded to two digits."""
     return paste(_col(year), pad_left(_col(kw), 2))
+
+
+def iso_week_monday(year: Column | str, kw: Column | str) -> Column:
+    """Monday of ISO week ``kw`` of ``year``; week 1 is the week holding 4 January.
+
+    Consecutive weeks are seven days apart across a year end (202152 is
+    followed by 202201), so windows over weeks can be framed in days.
+    """
+    jan4 = F.make_date(_col(year), F.lit(1), F.lit(4))
+    first_monday = F.date_sub(jan4, F.weekday(jan4))
+    return F.date_add(first_monday, (_col(kw) - F.lit(1)) * F.lit(7))

@@ -143,9 +143,11 @@ def current_tests(raw: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     return current_rows(raw, TESTS_KEY, TESTS_REQUIRED, TESTS_TEXT, cluster_by=cluster_by)
 
 
-def current_capacity(raw: DataFrame) -> DataFrame:
+def current_capacity(raw: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Rows of the capacity feed, one per region and day, in file column order."""
-    return current_rows(raw, CAPACITY_KEY, CAPACITY_REQUIRED, CAPACITY_TEXT, version=None)
+    return current_rows(
+        raw, CAPACITY_KEY, CAPACITY_REQUIRED, CAPACITY_TEXT, version=None, cluster_by=cluster_by
+    )
 
 
 def as_of(raw: DataFrame, cutoff: Column, version: str = "version") -> DataFrame:

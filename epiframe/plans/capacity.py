@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.operators.columns import drop_positions, relocate
+from epiframe.operators.rolling import day_frame
 from epiframe.plans.daily import NATIONAL, with_calendar_keys
 
 DROPPED_POSITIONS = ((13, 31), (42, 45))
@@ -30,3 +31,32 @@ def capacity_projection(
 def capacity_series(current: DataFrame, region: str = NATIONAL) -> DataFrame:
     """The national (or one region's) capacity series."""
     return capacity_projection(current.where(F.col("geoRegion") == region))
+
+
+KEY_COLUMNS = ("date", "geoRegion")
+
+
+def rolling_means(current: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing ``days``-day mean of every capacity measure, per region and day.
+
+    The measures are all columns after the day and the region, in file
+    order; each gets a column ``<name>_<days>davg``. The frame covers the
+    row's day and the ``days - 1`` calendar days before it; a mean is NULL
+    unless all ``days`` days are present with a value, as in the trailing
+    test windows. ``days_present`` counts the days found.
+
+    Plan: all means share one window partitioned by region, computed in one
+    pass; a region's series has one row per day, bounded by the calendar.
+    """
+    measures = [c for c in current.columns if c not in KEY_COLUMNS]
+    frame = day_frame(["geoRegion"], "date", days)
+    means = [
+        F.when(
+            F.count(m).over(frame) == days,
+            F.sum(m).over(frame).cast("double") / F.lit(float(days)),
+        ).alias(f"{m}_{days}davg")
+        for m in measures
+    ]
+    return current.select(
+        "geoRegion", "date", F.count(F.lit(1)).over(frame).cast("int").alias("days_present"), *means
+    )

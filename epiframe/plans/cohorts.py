@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.calendar import split_week_key
+from epiframe.functions.calendar import iso_week_monday, split_week_key
 from epiframe.functions.numeric import ieee_divide, round_half_even, strict_sum
 
 VACCINATED = "fully_vaccinated"
@@ -318,3 +318,42 @@ def deaths_per_admissions(hosp_panel: DataFrame, death_panel: DataFrame) -> Data
         "geoRegion", "date", "year", "kw", "altersklasse", "vaccination_status", "admissions", "deaths",
         round_half_even(ieee_divide("deaths", "admissions") * F.lit(100.0), 2).alias("deaths_per_100"),
     )
+
+
+ROLLING_INCIDENCE_COLUMNS = PANEL_COLUMNS[:6] + (
+    "weeks_present", "entries_4w", "pop", "inz_entries_4w",
+)
+
+
+def rolling_incidence(panel: DataFrame, weeks: int = 4) -> DataFrame:
+    """Trailing ``weeks``-week events per 100,000 for each region, age class and status.
+
+    The frame covers the row's week and the ``weeks - 1`` calendar weeks
+    before it (by each week's Monday, so it runs across a year end); a
+    missing week shrinks it rather than reaching further back.
+    ``weeks_present`` counts the weeks found. ``entries_4w`` is NULL unless
+    all ``weeks`` weeks are present with a count, and the incidence divides
+    it by the row's own ``pop``.
+
+    Plan: one window partitioned by region, age class and status, so a task
+    holds whole series; a series has one row per week, so its size is
+    bounded by the calendar however large the feed grows.
+    """
+    day = F.unix_date(iso_week_monday("year", "kw"))
+    frame = (
+        Window.partitionBy("geoRegion", "altersklasse", "vaccination_status")
+        .orderBy(day)
+        .rangeBetween(-7 * (weeks - 1), 0)
+    )
+    rolled = panel.withColumns(
+        {
+            "weeks_present": F.count(F.lit(1)).over(frame).cast("int"),
+            "entries_4w": F.when(
+                F.count("entries").over(frame) == weeks, F.sum("entries").over(frame)
+            ),
+        }
+    )
+    return rolled.withColumn(
+        "inz_entries_4w",
+        round_half_even(ieee_divide("entries_4w", "pop") * F.lit(RATE_BASE), 2),
+    ).select(*ROLLING_INCIDENCE_COLUMNS)

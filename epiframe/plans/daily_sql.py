@@ -183,3 +183,15 @@ CANTON_WEEKLY_INCIDENCE_SQL = (
     f"x AS (SELECT *, {div_sql('positives', 'population')} * 100000.0 AS r FROM w) "
     f"SELECT * EXCLUDE (r), {round_sql('r', 2)} AS incidence FROM x"
 )
+
+# Trailing seven days by self-join: each capacity row with its region's rows of
+# the six days before and the day itself.
+_MEASURES = CAPACITY_COLUMNS[2:]
+CAPACITY_ROLLING_MEANS_SQL = (
+    f"WITH {current_capacity_ctes('cur')} SELECT p.geoRegion, p.date, CAST(count(*) AS INTEGER) AS days_present, "
+    + ", ".join(
+        f"CASE WHEN count(q.{m}) = 7 THEN CAST(sum(q.{m}) AS DOUBLE) / 7.0 END AS {m}_7davg" for m in _MEASURES
+    )
+    + " FROM cur p JOIN cur q ON q.geoRegion = p.geoRegion AND q.date BETWEEN p.date - 6 AND p.date "
+    "GROUP BY p.geoRegion, p.date"
+)

@@ -65,6 +65,8 @@ PAIRS = {
     "latest_feed_urls": P.LATEST_FEED_URLS_SQL,
     "canton_weekly_incidence": D.CANTON_WEEKLY_INCIDENCE_SQL,
     "deaths_per_admissions": C.DEATHS_PER_ADMISSIONS_SQL,
+    "hosp_rolling_incidence": C.HOSP_ROLLING_INCIDENCE_SQL,
+    "capacity_rolling_means": D.CAPACITY_ROLLING_MEANS_SQL,
 }
 
 FOLDERS = ["odd", "sf0.01"]
