@@ -294,13 +294,22 @@ def deaths_per_admissions(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.deaths_per_admissions(hosp_panel(spark, folder), death_panel(spark, folder))
 
 
-def hosp_rolling_incidence(spark: SparkSession, folder: str) -> DataFrame:
-    """Trailing four-week admissions per 100,000 per region, age class and status."""
+def _rolling_incidence(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     # Series run over all weeks of a region, so cluster the current rows by region.
-    raw = read_table(spark, folder, "hosp_weekly")
+    raw = read_table(spark, folder, feed)
     return cohorts.rolling_incidence(cohorts.weekly_panel(current_weekly(raw, REGION_CLUSTER)))
 
 
+def hosp_rolling_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing four-week admissions per 100,000 per region, age class and status."""
+    return _rolling_incidence(spark, folder, "hosp_weekly")
+
+
+def death_rolling_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing four-week deaths per 100,000 per region, age class and status."""
+    return _rolling_incidence(spark, folder, "death_weekly")
+
+
 def capacity_rolling_means(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 7-day means of every capacity measure per region and day."""
     raw = read_table(spark, folder, "capacity_daily")

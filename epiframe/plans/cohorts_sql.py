@@ -277,14 +277,19 @@ DEATHS_PER_ADMISSIONS_SQL = (
 # whose ISO week starts at most 21 days before its own.
 _MONDAY = "(make_date(year, 1, 4) - CAST(isodow(make_date(year, 1, 4)) - 1 AS INTEGER)) + 7 * (kw - 1)"
 
-HOSP_ROLLING_INCIDENCE_SQL = (
-    f"WITH {_panel_ctes('hosp_weekly')}, wk AS (SELECT *, {_MONDAY} AS monday FROM panel), "
-    f"r0 AS (SELECT p.geoRegion, p.date, p.year, p.kw, p.altersklasse, p.vaccination_status, "
-    f"CAST(count(*) AS INTEGER) AS weeks_present, "
-    f"CAST(CASE WHEN count(q.entries) = 4 THEN sum(q.entries) END AS BIGINT) AS entries_4w, p.pop "
-    f"FROM wk p JOIN wk q ON q.geoRegion = p.geoRegion AND q.altersklasse = p.altersklasse "
-    f"AND q.vaccination_status = p.vaccination_status AND q.monday BETWEEN p.monday - 21 AND p.monday "
-    f"GROUP BY p.geoRegion, p.date, p.year, p.kw, p.altersklasse, p.vaccination_status, p.pop), "
-    f"r1 AS (SELECT *, {div_sql('entries_4w', 'pop')} * 100000.0 AS r FROM r0) "
-    f"SELECT * EXCLUDE (r), {round_sql('r', 2)} AS inz_entries_4w FROM r1"
-)
+def _rolling_incidence_sql(table: str) -> str:
+    return (
+        f"WITH {_panel_ctes(table)}, wk AS (SELECT *, {_MONDAY} AS monday FROM panel), "
+        f"r0 AS (SELECT p.geoRegion, p.date, p.year, p.kw, p.altersklasse, p.vaccination_status, "
+        f"CAST(count(*) AS INTEGER) AS weeks_present, "
+        f"CAST(CASE WHEN count(q.entries) = 4 THEN sum(q.entries) END AS BIGINT) AS entries_4w, p.pop "
+        f"FROM wk p JOIN wk q ON q.geoRegion = p.geoRegion AND q.altersklasse = p.altersklasse "
+        f"AND q.vaccination_status = p.vaccination_status AND q.monday BETWEEN p.monday - 21 AND p.monday "
+        f"GROUP BY p.geoRegion, p.date, p.year, p.kw, p.altersklasse, p.vaccination_status, p.pop), "
+        f"r1 AS (SELECT *, {div_sql('entries_4w', 'pop')} * 100000.0 AS r FROM r0) "
+        f"SELECT * EXCLUDE (r), {round_sql('r', 2)} AS inz_entries_4w FROM r1"
+    )
+
+
+HOSP_ROLLING_INCIDENCE_SQL = _rolling_incidence_sql("hosp_weekly")
+DEATH_ROLLING_INCIDENCE_SQL = _rolling_incidence_sql("death_weekly")

@@ -66,6 +66,7 @@ PAIRS = {
     "canton_weekly_incidence": D.CANTON_WEEKLY_INCIDENCE_SQL,
     "deaths_per_admissions": C.DEATHS_PER_ADMISSIONS_SQL,
     "hosp_rolling_incidence": C.HOSP_ROLLING_INCIDENCE_SQL,
+    "death_rolling_incidence": C.DEATH_ROLLING_INCIDENCE_SQL,
     "capacity_rolling_means": D.CAPACITY_ROLLING_MEANS_SQL,
 }
 
