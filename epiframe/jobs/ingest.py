@@ -101,21 +101,17 @@ def merge_batch(store: TableStore, spec: FeedSpec, batch: DataFrame, batch_id: s
             else store.spark.createDataFrame([], state_type)
         )
         candidates = old.where(F.col(ROW_STATE).isin(CURRENT, CONFLICT)).drop(ROW_STATE)
-        current, quarantine = cur.latest_rows(
-            candidates.unionByName(rows.where(~missing)), spec.key, spec.required, spec.version
+        latest = cur.tagged_latest_rows(
+            candidates.unionByName(rows.where(~missing)), spec.key, spec.version,
+            ROW_STATE, CURRENT, CONFLICT,
         )
-        conflicts = quarantine.drop("reason").dropDuplicates()
         null_rows = (
             old.where(F.col(ROW_STATE) == NULL_KEY)
             .drop(ROW_STATE)
             .unionByName(rows.where(missing))
             .dropDuplicates()
         )
-        merged = (
-            current.withColumn(ROW_STATE, F.lit(CURRENT))
-            .unionByName(conflicts.withColumn(ROW_STATE, F.lit(CONFLICT)))
-            .unionByName(null_rows.withColumn(ROW_STATE, F.lit(NULL_KEY)))
-        )
+        merged = latest.unionByName(null_rows.withColumn(ROW_STATE, F.lit(NULL_KEY)))
         store.commit(
             {spec.name: Change(merged, slice_by=slice_by, slices=touched)},
             meta={_applied_key(spec): applied + [batch_id]},

@@ -41,6 +41,37 @@ def _missing_key(required: Sequence[str]) -> Column:
     return cond
 
 
+def _latest_by_key(
+    keyed: DataFrame, key: Sequence[str], version: str | None
+) -> tuple[DataFrame, Column, list[str]]:
+    """One aggregate per key holding the greatest and smallest rows of its latest version.
+
+    Combined map-side before the shuffle, so repeated rows and revisions of a
+    hot key shrink to one row per task before they move. "_high" is the
+    greatest row of the greatest version and "_low" the smallest row of that
+    version (negated version first); they are equal exactly when the rows
+    left at the greatest version agree. Returns the aggregate, that test and
+    the value columns.
+    """
+    values = [c for c in keyed.columns if c not in key]
+    row = [F.col(c) for c in values]
+    if version is not None:
+        stamp = F.unix_micros(F.col(version))
+        first = F.coalesce(-stamp, F.lit(_LATEST_LAST))
+        high, low = F.struct(stamp.alias("_v"), *row), F.struct(first.alias("_v"), *row)
+    else:
+        high = low = F.struct(*row)
+    grouped = keyed.groupBy(*key).agg(F.max(high).alias("_high"), F.min(low).alias("_low"))
+    agreed = F.struct(*[F.col(f"_high.{c}") for c in values]) == F.struct(
+        *[F.col(f"_low.{c}") for c in values]
+    )
+    return grouped, agreed, values
+
+
+def _side(columns: Sequence[str], key: Sequence[str], side: str) -> list[Column]:
+    return [F.col(c) if c in key else F.col(f"{side}.{c}").alias(c) for c in columns]
+
+
 def latest_rows(
     df: DataFrame,
     key: Sequence[str],
@@ -56,43 +87,17 @@ def latest_rows(
 
     Returns ``(current, quarantine)``. ``current`` has the columns of ``df`` in
     their order, partitioned by ``cluster_by`` when given; ``quarantine`` adds a
-    ``reason`` column.
+    ``reason`` column. A conflicting key is described by its smallest and
+    largest rows at the greatest version.
     """
     columns = df.columns
-    values = [c for c in columns if c not in key]
     missing = _missing_key(required)
-    keyed = df.where(~missing)
-
-    # One aggregate per key, combined map-side before the shuffle, so repeated
-    # rows and revisions of a hot key shrink to one row per task before they
-    # move. "high" is the greatest row of the greatest version and "low" the
-    # smallest row of that version (negated version first); they are equal
-    # exactly when the rows left at the greatest version agree.
-    row = [F.col(c) for c in values]
-    if version is not None:
-        stamp = F.unix_micros(F.col(version))
-        first = F.coalesce(-stamp, F.lit(_LATEST_LAST))
-        high, low = F.struct(stamp.alias("_v"), *row), F.struct(first.alias("_v"), *row)
-    else:
-        high = low = F.struct(*row)
-    grouped = keyed.groupBy(*key).agg(F.max(high).alias("_high"), F.min(low).alias("_low"))
-    agreed = F.struct(*[F.col(f"_high.{c}") for c in values]) == F.struct(
-        *[F.col(f"_low.{c}") for c in values]
-    )
-    current = grouped.where(agreed).select(
-        *[F.col(c) if c in key else F.col(f"_high.{c}").alias(c) for c in columns]
-    )
+    grouped, agreed, _ = _latest_by_key(df.where(~missing), key, version)
+    current = grouped.where(agreed).select(*_side(columns, key, "_high"))
     if cluster_by:
         current = current.repartition(*cluster_by)
-    # A conflicting key is described by its smallest and largest rows at the
-    # greatest version; later merges compare new rows with these two.
-    sides = F.array(
-        *[
-            F.struct(*[F.col(c) if c in key else F.col(f"{side}.{c}").alias(c) for c in columns])
-            for side in ("_high", "_low")
-        ]
-    )
-    conflict_rows = grouped.where(~agreed).select(F.inline(sides)).dropDuplicates()
+    sides = F.array(*[F.struct(*_side(columns, key, side)) for side in ("_high", "_low")])
+    conflict_rows = grouped.where(~agreed).select(F.inline(sides))
     quarantine = (
         df.where(missing)
         .withColumn("reason", F.lit(QUARANTINE_NULL_KEY))
@@ -101,6 +106,32 @@ def latest_rows(
     return current, quarantine
 
 
+def tagged_latest_rows(
+    df: DataFrame,
+    key: Sequence[str],
+    version: str | None,
+    state: str,
+    current: str,
+    conflict: str,
+) -> DataFrame:
+    """Current and conflicting rows of keyed rows in one pass, tagged in ``state``.
+
+    A settled key gives its one current row; a key whose greatest version
+    holds differing rows gives its smallest and largest rows there, tagged
+    ``conflict``. Rows must have their required key columns set.
+    """
+    columns = df.columns
+    grouped, agreed, _ = _latest_by_key(df, key, version)
+
+    def tagged(side: str, tag: str) -> Column:
+        return F.struct(*_side(columns, key, side), F.lit(tag).alias(state))
+
+    rows = F.when(agreed, F.array(tagged("_high", current))).otherwise(
+        F.array(tagged("_high", conflict), tagged("_low", conflict))
+    )
+    return grouped.select(F.inline(rows))
+
+
 def current_rows(
     df: DataFrame,
     key: Sequence[str],
