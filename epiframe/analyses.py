@@ -204,6 +204,11 @@ def canton_daily_tests(spark: SparkSession, folder: str) -> DataFrame:
     return daily.canton_daily_tests(_tests(spark, folder))
 
 
+def canton_rolling_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 7-day tests, positivity and incidence per canton and day."""
+    return daily.canton_rolling_tests(_tests(spark, folder))
+
+
 def missing_days(spark: SparkSession, folder: str) -> DataFrame:
     return daily.missing_days(_tests(spark, folder, REGION_CLUSTER))
 

@@ -256,3 +256,53 @@ def canton_weekly_incidence(current: DataFrame) -> DataFrame:
         "incidence",
         round_half_even(ieee_divide("positives", "population") * F.lit(100000.0), 2),
     )
+
+
+def canton_rolling_tests(current: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing ``days``-day tests, positivity and incidence per canton.
+
+    Each canton day first sums its districts (NULL terms skipped and counted
+    in ``null_rows``, as in the canton daily totals; ``population`` is the sum
+    of the districts' populations that day). The frame then covers the row's
+    day and the ``days - 1`` calendar days before it: ``tests_7d`` and
+    ``pos_7d`` are NULL if a day in the frame has no total, ``null_rows_7d``
+    adds up the skipped district rows, and the incidence divides the
+    positives by the row's own population.
+
+    Plan: the district sums combine map-side, so a canton holding a large
+    share of the districts does not load one task; the window then runs on
+    one row per canton and day, bounded by the calendar.
+    """
+    totals = (
+        current.withColumn("canton", trim_to_null("canton"))
+        .where(F.col("canton").isNotNull())
+        .groupBy("canton", "datum")
+        .agg(
+            F.count(F.lit(1)).alias("districts"),
+            F.sum("entries").alias("tests"),
+            F.sum("entries_pos").alias("positives"),
+            F.count(
+                F.when(F.col("entries").isNull() | F.col("entries_pos").isNull(), F.lit(1))
+            ).alias("null_rows"),
+            F.sum("pop").alias("population"),
+        )
+    )
+    frame = day_frame(["canton"], "datum", days)
+    rolled = totals.select(
+        "canton",
+        "datum",
+        F.count(F.lit(1)).over(frame).cast("int").alias("days_present"),
+        "districts",
+        strict_sum("tests", frame).alias("tests_7d"),
+        strict_sum("positives", frame).alias("pos_7d"),
+        F.sum("null_rows").over(frame).alias("null_rows_7d"),
+        "population",
+    )
+    return rolled.withColumns(
+        {
+            "positivity_7d": round_half_even(ieee_divide("pos_7d", "tests_7d") * F.lit(100.0), 2),
+            "incidence_7d": round_half_even(
+                ieee_divide("pos_7d", "population") * F.lit(100000.0), 2
+            ),
+        }
+    )

@@ -15,7 +15,7 @@ NAMES = [
     "cohort_overview", "comparison_by_week", "period_overview", "testing_trends_by_region",
     "calendar_rolling_tests", "canton_daily_tests", "top_positivity_regions", "page_links",
     "latest_feed_urls", "total_rows_consistency", "running_total_check", "missing_days",
-    "hosp_rolling_incidence", "capacity_rolling_means",
+    "hosp_rolling_incidence", "capacity_rolling_means", "canton_rolling_tests",
 ]
 
 

@@ -68,6 +68,7 @@ PAIRS = {
     "hosp_rolling_incidence": C.HOSP_ROLLING_INCIDENCE_SQL,
     "death_rolling_incidence": C.DEATH_ROLLING_INCIDENCE_SQL,
     "capacity_rolling_means": D.CAPACITY_ROLLING_MEANS_SQL,
+    "canton_rolling_tests": D.CANTON_ROLLING_TESTS_SQL,
 }
 
 FOLDERS = ["odd", "sf0.01"]

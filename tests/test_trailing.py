@@ -3,10 +3,10 @@
 import datetime as dt
 
 from epiframe.functions.calendar import iso_week_monday
-from epiframe.operators.current import current_capacity, current_weekly
-from epiframe.plans import capacity, cohorts
+from epiframe.operators.current import current_capacity, current_tests, current_weekly
+from epiframe.plans import capacity, cohorts, daily
 from epiframe.sources.feeds import CAPACITY_DAILY_SCHEMA
-from tests.feeds import weekly
+from tests.feeds import daily_feed, weekly
 
 
 def test_iso_week_monday_across_year_ends(spark):
@@ -79,3 +79,26 @@ def test_capacity_means_need_every_day_of_the_frame(spark):
     assert (got[("CH", 9)].days_present, got[("CH", 9)].m03_7davg) == (6, None)
     assert (got[("CH", 10)].days_present, got[("CH", 10)].m03_7davg) == (6, None)
     assert (got[("K01", 7)].days_present, got[("K01", 7)].m03_7davg) == (1, None)
+
+
+def test_canton_rolling_tests_sum_districts_then_days(spark):
+    # Made-up districts: two in K01 over a week (one count missing on day 3),
+    # one in K02 on day 7 only, and the national row, which has no canton.
+    rows = []
+    for d in range(1, 8):
+        day = dt.date(2022, 1, d)
+        rows.append(("D000001", "K01", day, 10, 1, 9, 10.0, 1000))
+        rows.append(("D000002", "K01", day, None if d == 3 else 20, 2, 18, 10.0, 3000))
+    rows.append(("D000003", "K02", dt.date(2022, 1, 7), 5, 0, 5, 0.0, 500))
+    rows.append(("CH", None, dt.date(2022, 1, 7), 35, 3, 32, 8.57, 4500))
+    got = {
+        (r.canton, r.datum.day): r
+        for r in daily.canton_rolling_tests(current_tests(daily_feed(spark, rows))).collect()
+    }
+    assert len(got) == 8
+    k01 = got[("K01", 7)]
+    assert (k01.days_present, k01.districts, k01.tests_7d, k01.pos_7d, k01.null_rows_7d) == (7, 2, 190, 21, 1)
+    assert (k01.population, k01.positivity_7d, k01.incidence_7d) == (4000, 11.05, 525.0)
+    assert (got[("K01", 2)].days_present, got[("K01", 2)].tests_7d) == (2, 60)
+    k02 = got[("K02", 7)]
+    assert (k02.days_present, k02.tests_7d, k02.positivity_7d) == (1, 5, 0.0)
