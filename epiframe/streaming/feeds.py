@@ -8,8 +8,9 @@ watermark is set: a revision months after its day still replaces the older
 row. After the merge, each job rewrites only the parts of its report that the
 batch touched:
 
-* trends per region: the region buckets the batch touched are recomputed
-  (a revision changes its day and the next rows whose trailing frames hold it);
+* trends per region: for each touched region, the rows from its earliest
+  changed day on are recomputed (a revision changes its day and the next rows
+  whose trailing frames hold it), and only the months holding them are rewritten;
 * canton totals: the months the batch touched are recomputed from all
   districts of those months;
 * the cohort overview: the cells the batch touched are recomputed.
@@ -21,6 +22,7 @@ folder given to the job.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,6 @@ from epiframe.jobs.store import Change, TableStore, touched_slices
 from epiframe.operators.current import normalise_text
 from epiframe.plans import daily
 
-REGION_BUCKETS = 64
-
-
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream can list: a folder as is, a single file as a glob of itself."""
     jvm = spark.sparkContext._jvm
@@ -87,14 +86,91 @@ def tests_stream_current(
     return read_current(feeds, TESTS_FEED)
 
 
-def _region_bucket(c: Column) -> Column:
-    return F.pmod(F.hash(c), F.lit(REGION_BUCKETS))
+# A trailing frame reaches back this many rows before its own (the long frame
+# of the trends has 14 rows).
+TREND_ROWS_BEFORE = 13
+# Days of current rows read before a region's earliest changed day; a region
+# with fewer than TREND_ROWS_BEFORE rows in them is read whole instead.
+TREND_MARGIN_DAYS = 45
+
+
+def _trend_month() -> Column:
+    return F.date_format(F.col("datum"), "yyyy-MM")
+
+
+def refresh_trends(
+    feeds: TableStore, reports: TableStore, batch: DataFrame, margin_days: int = TREND_MARGIN_DAYS
+) -> dict:
+    """Rewrite the trend rows a merged batch can change; returns the change to commit.
+
+    A changed day of a region changes its own trend row and the rows after
+    it, whose frames hold it. Per touched region, the rows from its earliest
+    changed day on are recomputed from the current rows, reading the days
+    from ``margin_days`` before that day (or the region's whole series when
+    those days hold fewer rows than a frame reaches back). Only the month
+    slices holding rows that change are rewritten; the other regions' rows
+    in them are kept as written.
+    """
+    touched = (
+        normalise_text(batch.select("geoRegion", "datum"), ["geoRegion"])
+        .where(F.col("geoRegion").isNotNull() & F.col("datum").isNotNull())
+        .groupBy("geoRegion")
+        .agg(F.min("datum").alias("_from"))
+        .persist()
+    )
+    try:
+        first = touched.agg(F.min("_from")).first()[0]
+        if first is None:
+            return {}
+        if not reports.has("trends"):
+            trends = daily.testing_trends_by_region(read_current(feeds, TESTS_FEED))
+            return {"trends": Change(trends, slice_by=_trend_month())}
+        start = F.date_sub(F.col("_from"), margin_days)
+        start_month = (first - timedelta(days=margin_days)).strftime("%Y-%m")
+        recent_slices = [m for m in feeds.slices(TESTS_FEED.name) if m >= start_month]
+        recent = (
+            read_current(feeds, TESTS_FEED, recent_slices)
+            .join(touched, "geoRegion")
+            .where(F.col("datum") >= start)
+        )
+        before = recent.where(F.col("datum") < F.col("_from")).groupBy("geoRegion").count()
+        whole = touched.join(before, "geoRegion", "left").where(
+            F.coalesce(F.col("count"), F.lit(0)) < TREND_ROWS_BEFORE
+        ).select("geoRegion", "_from")
+        inputs = recent.join(whole.select("geoRegion"), "geoRegion", "left_anti").unionByName(
+            read_current(feeds, TESTS_FEED).join(whole, "geoRegion")
+        )
+        recomputed = (
+            daily.testing_trends_by_region(inputs.drop("_from"))
+            .join(touched, "geoRegion")
+            .where(F.col("datum") >= F.col("_from"))
+            .drop("_from")
+        )
+        old = reports.read("trends")
+        replaced = old.join(touched, "geoRegion").where(F.col("datum") >= F.col("_from"))
+        months = touched_slices(
+            replaced.select("datum").unionByName(recomputed.select("datum")), _trend_month()
+        )
+        kept = (
+            reports.read("trends", months)
+            .join(touched, "geoRegion", "left")
+            .where(F.col("_from").isNull() | (F.col("datum") < F.col("_from")))
+            .drop("_from")
+        )
+        content = kept.unionByName(recomputed)
+        return {"trends": Change(content, slice_by=_trend_month(), slices=months)}
+    finally:
+        touched.unpersist()
 
 
 def tests_stream_trends(
-    spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    feed_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    margin_days: int = TREND_MARGIN_DAYS,
 ) -> DataFrame:
-    """Streaming per-region trends: each batch recomputes the region buckets it touched."""
+    """Streaming per-region trends: each batch rewrites only the trend rows it can change."""
     feeds = TableStore(spark, f"{root}/feeds")
     reports = TableStore(spark, f"{root}/reports")
 
@@ -102,18 +178,8 @@ def tests_stream_trends(
         applied = reports.meta("trend_batches", [])
         if batch_id in applied:
             return
-        regions = normalise_text(batch.select("geoRegion"), ["geoRegion"]).where(
-            F.col("geoRegion").isNotNull()
-        )
-        buckets = touched_slices(regions, _region_bucket(F.col("geoRegion")))
-        current = read_current(feeds, TESTS_FEED).where(
-            _region_bucket(F.col("geoRegion")).cast("string").isin(buckets)
-        )
-        trends = daily.testing_trends_by_region(current)
-        reports.commit(
-            {"trends": Change(trends, slice_by=_region_bucket(F.col("geoRegion")), slices=buckets)},
-            meta={"trend_batches": applied + [batch_id]},
-        )
+        change = refresh_trends(feeds, reports, batch, margin_days)
+        reports.commit(change, meta={"trend_batches": applied + [batch_id]})
 
     stream = read_feed_stream(spark, feed_path, TESTS_FEED.schema, max_files_per_trigger)
     _run(stream, f"{root}/_offsets/tests_trends", _merging(feeds, TESTS_FEED, refresh))

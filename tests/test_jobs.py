@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from epiframe.jobs import reports
@@ -110,6 +112,33 @@ def test_streams_over_several_files_and_a_restart(spark, data_root, scratch):
     assert _same(again, current)
 
 
+def _arrivals_by_version(spark, data_root, scratch, parts=4):
+    """The test feed cut into files by publication time, written oldest first."""
+    raw = read_table(spark, os.path.join(data_root, "odd"), "tests_daily")
+    low, high = raw.agg(F.min("version"), F.max("version")).first()
+    step = (high - low) / parts
+    folder = f"{scratch}/by_version"
+    for k in range(parts):
+        lo, hi = low + step * k, low + step * (k + 1)
+        part = raw.where((F.col("version") >= lo) & ((F.col("version") < hi) if k < parts - 1 else F.lit(True)))
+        part.coalesce(1).write.parquet(f"{folder}/part={k}")
+    return raw, f"{folder}/*/*.parquet"
+
+
+@pytest.mark.parametrize("margin_days", [45, 3])
+def test_trends_stream_rewrites_only_months_it_changes(spark, data_root, scratch, margin_days):
+    raw, files = _arrivals_by_version(spark, data_root, scratch)
+    root = f"{scratch}/trends-{margin_days}"
+    trends = streams.tests_stream_trends(
+        spark, files, root, max_files_per_trigger=1, margin_days=margin_days
+    )
+    assert _same(trends, daily.testing_trends_by_region(current_tests(raw)))
+    slices = TableStore(spark, f"{root}/reports").manifest()["tables"]["trends"]["slices"]
+    written_by = {p.split("/")[1] for paths in slices.values() for p in paths}
+    # Months that later batches did not change keep the data written before them.
+    assert len(written_by) > 1
+
+
 def test_overview_stream(spark, data_root, scratch):
     raw, folder = _split_feed(spark, data_root, scratch, "hosp_weekly", parts=3)
     overview = streams.hosp_stream_overview(spark, f"{folder}/*/*.parquet", f"{scratch}/o", max_files_per_trigger=1)
