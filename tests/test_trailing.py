@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from epiframe.functions.calendar import iso_week_monday
 from epiframe.operators.current import current_capacity, current_tests, current_weekly
 from epiframe.plans import capacity, cohorts, daily
@@ -102,3 +104,14 @@ def test_canton_rolling_tests_sum_districts_then_days(spark):
     assert (got[("K01", 2)].days_present, got[("K01", 2)].tests_7d) == (2, 60)
     k02 = got[("K02", 7)]
     assert (k02.days_present, k02.tests_7d, k02.positivity_7d) == (1, 5, 0.0)
+
+
+def test_odd_week_keys_do_not_raise(spark):
+    df = spark.createDataFrame([(None, 5), (2021, None), (2021, 0), (9999, 53)], "year int, kw int")
+    days = [r[0] for r in df.select(F.unix_date(iso_week_monday("year", "kw"))).collect()]
+    assert days[:2] == [None, None]
+    assert days[2] == (dt.date(2021, 1, 4) - dt.timedelta(days=7) - dt.date(1970, 1, 1)).days
+    # Made-up keys outside the published range: too short, week 00 and week 99.
+    rows = [(d, "60 - 69", "fully_vaccinated", 1, 1, 100000, 1.0) for d in (5, 202100, 999999)]
+    panel = cohorts.weekly_panel(current_weekly(weekly(spark, rows)))
+    assert [r.weeks_present for r in cohorts.rolling_incidence(panel).collect()] == [1, 1, 1]
