@@ -14,7 +14,6 @@ whatever order batches arrive in, the result equals loading all rows at once.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -142,16 +141,25 @@ def read_quarantine(store: TableStore, spec: FeedSpec) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of the files under ``path`` (names, sizes, modification times)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    parts = []
-    while files.hasNext():
-        status = files.next()
-        parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()
+    """Identity of the files under ``path`` (names, sizes, modification times).
+
+    Spark lists the files (the binary file source reads only their metadata
+    here, never their content) and the executors add up one hash per file, so
+    the result does not depend on listing order and no file list passes
+    through the driver.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length", "modificationTime")
+    )
+    summary = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    return f"{summary['files']}-{summary['h1']}-{summary['h2']}"
 
 
 def ingest_feed(spark: SparkSession, spec: FeedSpec, feed_path: str, store: TableStore) -> DataFrame:
