@@ -15,7 +15,8 @@ NAMES = [
     "cohort_overview", "comparison_by_week", "period_overview", "testing_trends_by_region",
     "calendar_rolling_tests", "canton_daily_tests", "top_positivity_regions", "page_links",
     "latest_feed_urls", "total_rows_consistency", "running_total_check", "missing_days",
-    "hosp_rolling_incidence", "capacity_rolling_means", "canton_rolling_tests",
+    "hosp_rolling_incidence", "death_rolling_incidence", "capacity_rolling_means",
+    "canton_rolling_tests",
 ]
 
 
@@ -30,7 +31,8 @@ def test_no_python_and_no_unpartitioned_window(spark, data_root, name):
 def test_exchanges_are_few(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     limits = {"cohort_overview": 2, "testing_trends_by_region": 2, "total_rows_consistency": 2, "page_links": 0, "feed_download_url": 0,
-              "hosp_rolling_incidence": 2, "capacity_rolling_means": 2}
+              "hosp_rolling_incidence": 2, "death_rolling_incidence": 2, "capacity_rolling_means": 2,
+              "canton_rolling_tests": 3}
     for name, limit in limits.items():
         assert _plan(getattr(A, name)(spark, folder)).count("Exchange") <= limit, name
 
