@@ -201,3 +201,14 @@ def test_chart_refresh_writes_each_chart_dataset(spark, data_root, scratch):
         assert _same(out.read(name), df), name
         per_region = {g: n for (c, g), n in counts.items() if c == name}
         assert sum(per_region.values()) == df.count()
+
+
+def test_input_fingerprint_changes_only_with_the_files(spark, scratch):
+    from epiframe.jobs.ingest import input_fingerprint
+
+    folder = f"{scratch}/landing"
+    spark.range(10).write.parquet(f"{folder}/a")
+    first = input_fingerprint(spark, folder)
+    assert input_fingerprint(spark, folder) == first
+    spark.range(5).write.parquet(f"{folder}/b")
+    assert input_fingerprint(spark, folder) != first
