@@ -295,12 +295,16 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     """
     spans = repeated_spans(docs, length, keep_first).withColumnRenamed("doc_id", "_id")
 
-    @F.pandas_udf("string")
-    def kept(texts, spans):  # noqa: ANN001
-        return texts.combine(spans, lambda text, own: b"".join(part.decode("utf-8", "ignore").encode() for part in _left(text.encode(), _merged(own))).decode())
+    @F.arrow_udf("string")
+    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        left = (
+            None if text is None else "".join(part.decode("utf-8", "ignore") for part in _left(text.encode(), _merged(own)))
+            for text, own in zip(texts.to_pylist(), spans.to_pylist())
+        )
+        return pa.array(left, pa.string())
 
     joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept("text", "spans"))).select(*docs.columns)
+    return joined.withColumn("text", kept("text", "spans")).select(*docs.columns)
 
 
 def removal_digests(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
