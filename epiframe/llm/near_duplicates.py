@@ -18,7 +18,7 @@ from epiframe.llm.wording import shingle_sets
 #: Minwise tokens kept per document; trees branch on them and small nodes compare them.
 TOKENS = 128
 #: Levels after which a node whose documents share nearly all minwise tokens is cut by hash.
-DEEPEST = 40
+DEEPEST = 12
 
 
 def _sketches(words: int):
@@ -53,12 +53,11 @@ def _token(index: Column) -> Column:
     return F.substring("tokens", index * 4 + 1, F.lit(4))
 
 
-def _small_nodes(sets: DataFrame, threshold: float, trees: int, node_size: int) -> DataFrame:
+def _small_nodes(sets: DataFrame, trees: int, node_size: int) -> DataFrame:
     """Branch all sets through ``trees`` random trees until no node has over ``node_size`` of them.
 
-    A node splits by one of the minwise tokens, the same for all its sets, and by
-    a second one often enough that a pair at the threshold is expected to stay
-    together on one path at any depth. Returns ``node`` and ``rep``.
+    A node splits by two of the minwise tokens, the same ones for all its sets.
+    Returns ``node`` and ``rep``.
     """
     roots = [F.xxhash64(F.lit(tree), _token(F.lit(2 * tree % TOKENS)), _token(F.lit((2 * tree + 1) % TOKENS))) for tree in range(trees)]
     members = sets.select("rep", F.explode(F.array(*roots)).alias("node"))
@@ -73,11 +72,9 @@ def _small_nodes(sets: DataFrame, threshold: float, trees: int, node_size: int)
             return small
         if level == DEEPEST - 1:
             break
-        first = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(TOKENS)).cast("int")
-        second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS)).cast("int")
-        often = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1000)) < round(1000 * (1 / threshold - 1))
-        branches = F.array(F.xxhash64("node", F.lit(1), _token(first)), F.when(often, F.xxhash64("node", F.lit(2), _token(second))))
-        members = members.join(sets, "rep").select("rep", F.explode(branches).alias("node")).where("node is not null").distinct()
+        first, second = (F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in (1, 2))
+        branch = F.xxhash64("node", _token(first), _token(second))
+        members = members.join(sets, "rep").select("rep", branch.alias("node"))
     # Sets that agree in nearly all tokens: cut by hash, the smallest one joining every piece.
     pieces = F.ceil(F.col("size") / (node_size - 1))
     first = members.groupBy("node").agg(F.min("rep").alias("rep"), F.max("size").alias("size"))
@@ -191,7 +188,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
     )
     codes = F.concat(*(F.substring("tokens", 4 * k + 1, 1) for k in range(TOKENS)))
     likely = (
-        _small_nodes(sets, percent / 100, trees, node_size)
+        _small_nodes(sets, trees, node_size)
         .join(sets.select("rep", codes.alias("codes")), "rep")
         .repartition("node")
         .sortWithinPartitions("node")
@@ -200,7 +197,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
     )
     links = (
         documents.withColumnRenamed("doc_id", "rep")
-        .join(stored(likely, "cells"), "rep")
+        .join(stored(likely, "cells").hint("merge"), "rep")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(_confirmed(words, percent), "a long, b long")
