@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.llm.tables import slices
+from epiframe.llm.wording import hashes_of, text_bytes, word_places
 from epiframe.session import scratch_folder
 
 #: Bits that one entry of a rank directory covers.
@@ -27,7 +28,7 @@ RANK_BITS = 512
 #: Ids per row of a token file, rounded up to whole documents.
 SEGMENT_IDS = 500_000
 #: Words whose ids a task remembers before it starts afresh.
-WORDS_KEPT = 700_000
+WORDS_KEPT = 1_200_000
 
 
 class DirectCodes:
@@ -76,40 +77,71 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-@lru_cache(1)
-def _word_encoder(path: str):
-    """Ids of a text, as little-endian 32-bit bytes; each distinct word is tokenized once.
+class WordTokens:
+    """Ids of texts by a tokenizer that drops white space, so that each distinct word is tokenized only once.
 
-    Right for tokenizers that drop white space, where a blank always separates tokens.
+    Words are remembered by 64-bit hash. New ones go through the library as one
+    text, with a control character between them as a word of its own.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known: dict[str, bytes] = {}
-    # New words go through the library as one text, with a control character between them as a word of its own.
-    between = "\x01"
-    (border,) = tokenizer.encode(between, add_special_tokens=False).ids
-
-    def learn(words: list[str]) -> None:
-        plain = [word for word in words if between not in word]
-        (found,) = tokenizer.encode_batch_fast([f" {between} ".join([*plain, ""])], add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        ends = (np.flatnonzero(ids == border) * 4).tolist()
-        raw = ids.tobytes()
-        known.update(zip(plain, (raw[begin:end] for begin, end in zip([0, *(end + 4 for end in ends)], ends))))
-        for word in set(words).difference(plain):
-            known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > WORDS_KEPT:
-            known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        learn(list(set().union(*split).difference(known)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    return encode
+
+    BETWEEN = "\x01"
+    #: Tokens never join an ASCII letter or digit (kind 1) with these marks (kind 2). Apostrophes and the marks of special tokens may.
+    KINDS = np.array([1 if byte < 128 and chr(byte).isalnum() else 2 if chr(byte) in "!\"#$%&()*+,-./:;=?@[\\]^_`{}~" else 0 for byte in range(256)], np.uint8)
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        (self.border,) = self.tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        split = [self.BETWEEN in word for word in words]
+        plain = [word for word, odd in zip(words, split) if not odd]
+        (found,) = self.tokenizer.encode_batch_fast([f" {self.BETWEEN} ".join([*plain, ""])], add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        borders = np.flatnonzero(ids == self.border)
+        # Each word's ids without the border after it.
+        parts, ends = [np.delete(ids, borders)], [borders - np.arange(len(borders))]
+        odd = [self.tokenizer.encode(word, add_special_tokens=False).ids for word, odd in zip(words, split) if odd]
+        parts += [np.array(own, np.uint32) for own in odd]
+        ends.append(len(parts[0]) + np.cumsum([len(own) for own in odd], dtype=np.int64))
+        order = [one for one, odd in zip(hashes, split) if not odd] + [one for one, odd in zip(hashes, split) if odd]
+        self.known.update(zip(order, range(len(self.known), len(self.known) + len(order))))
+        self.ends = np.concatenate([self.ends, *(self.ends[-1] + end for end in ends)])
+        self.ids = np.concatenate([self.ids, *parts])
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end. NULL counts as empty."""
+        if len(self.known) > WORDS_KEPT:
+            self._forget()
+        data, starts = text_bytes(column)
+        first, end, index = word_places(data, starts, self.KINDS)
+        raw = data.tobytes()
+        # Case counts in special tokens only.
+        distinct, at, inverse = np.unique(hashes_of(data, first, end, fold=b"<|" not in raw), return_index=True, return_inverse=True)
+        hashes = distinct.tolist()
+        new = [k for k, one in enumerate(hashes) if one not in self.known]
+        if new:
+            places = zip(first[at[new]].tolist(), end[at[new]].tolist())
+            self._learn([hashes[k] for k in new], [raw[begin:stop].decode() for begin, stop in places])
+        word = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[inverse]
+        begins, sizes = self.ends[word], self.ends[word + 1] - self.ends[word]
+        done = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.arange(done[-1]) + np.repeat(begins - done[:-1], sizes)]
+        return ids, done[index[1:]]
+
+
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer with its remembered words, once per Python process."""
+    return WordTokens(path)
 
 
 SEGMENT = "segment long, doc_ids array<long>, ends array<long>, levels array<struct<chunks binary, more binary, ranks binary>>"
@@ -124,21 +156,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     levels of :class:`DirectCodes`. An empty table writes files without rows.
     """
     path = tokenizer_path or default_tokenizer()
-    closing = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, order = _word_encoder(path), TaskContext.get().partitionId() << 32
+        tokens, order = word_tokens(path), TaskContext.get().partitionId() << 32
         doc_ids: list = []
-        parts: list[bytes] = []
+        parts: list[np.ndarray] = []
+        ends: list[np.ndarray] = []
 
         def segment() -> pa.RecordBatch:
             nonlocal order
-            codes = DirectCodes.of(np.frombuffer(b"".join(parts), "<u4"))
-            row = {"segment": order, "doc_ids": list(doc_ids), "ends": np.cumsum([len(part) // 4 for part in parts]).tolist(), "levels": codes.levels}
+            codes = DirectCodes.of(np.concatenate(parts))
+            row = {"segment": order, "doc_ids": list(doc_ids), "ends": np.concatenate(ends).tolist(), "levels": codes.levels}
             order += 1
-            doc_ids.clear()
-            parts.clear()
+            for held in (doc_ids, parts, ends):
+                held.clear()
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         level = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
@@ -146,10 +178,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
         size = 0
         for batch in batches:
             for piece in slices(batch, "text"):
-                found = encode([text or "" for text in piece.column("text").to_pylist()])
+                ids, stops = tokens.encode(piece.column("text"))
                 doc_ids += piece.column("doc_id").to_pylist()
-                parts += [part + closing for part in found]
-                size += sum(map(len, found)) // 4
+                parts.append(np.insert(ids, stops, end_id))
+                ends.append(size + stops + np.arange(1, len(stops) + 1))
+                size += len(parts[-1])
                 if size >= SEGMENT_IDS:
                     yield segment()
                     size = 0

@@ -26,11 +26,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-@lru_cache(1)
-def _byte_codes() -> np.ndarray:
-    """A random-looking odd 64-bit code per byte; upper-case letters share the lower-case code."""
+@lru_cache(2)
+def _byte_codes(fold: bool) -> np.ndarray:
+    """A random-looking odd 64-bit code per byte; if folded, upper-case letters share the lower-case code."""
     codes = mixed(np.arange(1, 257, dtype=np.uint64) * _BASE) | np.uint64(1)
-    codes[65:91] = codes[97:123]
+    if fold:
+        codes[65:91] = codes[97:123]
     return codes
 
 
@@ -59,10 +60,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and per text the index of its first word (one more at the end)."""
+def word_places(data: np.ndarray, starts: np.ndarray, kinds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word in order, and per text the index of its first word (one more at the end).
+
+    With ``kinds``, a number for each byte value, words also end between bytes of kinds 1 and 2.
+    """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(starts), np.int64)
     solid = ~_space_table()[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
@@ -71,11 +75,20 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = solid.copy()
     ends[:-1] &= ~solid[1:]
     ends[edges[1:] - 1] = solid[edges[1:] - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
+    if kinds is not None:
+        own = kinds[data]
+        turns = (own[1:] ^ own[:-1]) == 3
+        begins[1:] |= turns
+        ends[:-1] |= turns
+    first = np.flatnonzero(begins)
+    return first, np.flatnonzero(ends) + 1, np.searchsorted(first, starts)
+
+
+def hashes_of(data: np.ndarray, first: np.ndarray, end: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hashes of parts of the data; if folded, A-Z count as a-z."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_codes()[data] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[last + 1] - sums[first]) * powers(_BASE_INVERSE, len(data))[first]
-    return mixed(hashes + (last - first).astype(np.uint64)), np.searchsorted(first, starts)
+    np.cumsum(_byte_codes(fold)[data] * powers(_BASE, len(data)), out=sums[1:])
+    return mixed((sums[end] - sums[first]) * powers(_BASE_INVERSE, len(data) + 1)[first] + (end - first).astype(np.uint64))
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -84,7 +97,9 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     A text with fewer words has its whole word sequence as its only shingle; a
     text without words, or NULL, has none.
     """
-    hashes, index = word_hashes(*text_bytes(column))
+    data, starts = text_bytes(column)
+    first, last, index = word_places(data, starts)
+    hashes = hashes_of(data, first, last)
     runs = np.zeros(len(hashes), np.uint64)
     for k in range(words):
         runs[: len(hashes) - k] = runs[: len(hashes) - k] * _BASE + hashes[k:]
