@@ -24,7 +24,7 @@ from epiframe.llm.wording import mixed, powers, text_bytes
 #: Bytes of an anchor.
 ANCHOR = 24
 #: Different pieces of one anchor up to which a single task compares them.
-TOGETHER = 1_500
+TOGETHER = 5_000
 #: Bytes of pieces whose suffixes a task sorts at once.
 SORTED = 1_000_000
 
