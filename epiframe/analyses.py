@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.current import as_of, current_capacity, current_tests, current_weekly
-from epiframe.plans import capacity, charts, checks, cohorts, daily
+from epiframe.plans import capacity, charts, checks, cohorts, daily, effects
 from epiframe.sources import portal
 from epiframe.sources.feeds import read_table
 
@@ -30,12 +30,14 @@ WEEK_CLUSTER = ("geoRegion", "date")
 REGION_CLUSTER = ("geoRegion",)
 
 
-def _weekly(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    return current_weekly(read_table(spark, folder, feed), WEEK_CLUSTER)
+def _weekly(spark: SparkSession, folder: str, feed: str, cluster_by=WEEK_CLUSTER) -> DataFrame:
+    return current_weekly(read_table(spark, folder, feed), cluster_by)
 
 
-def _panel(spark: SparkSession, folder: str, feed: str = "hosp_weekly") -> DataFrame:
-    return cohorts.weekly_panel(_weekly(spark, folder, feed))
+def _panel(
+    spark: SparkSession, folder: str, feed: str = "hosp_weekly", cluster_by=WEEK_CLUSTER
+) -> DataFrame:
+    return cohorts.weekly_panel(_weekly(spark, folder, feed, cluster_by))
 
 
 def _tests(spark: SparkSession, folder: str, cluster_by=()) -> DataFrame:
@@ -46,16 +48,16 @@ def _tests(spark: SparkSession, folder: str, cluster_by=()) -> DataFrame:
 
 def current_hosp_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Current admissions rows: one per region, week, age and status, latest version."""
-    return _weekly(spark, folder, "hosp_weekly")
+    return _weekly(spark, folder, "hosp_weekly", ())
 
 
 def current_death_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Current death rows, read from the death feed itself."""
-    return _weekly(spark, folder, "death_weekly")
+    return _weekly(spark, folder, "death_weekly", ())
 
 
 def hosp_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return _panel(spark, folder)
+    return _panel(spark, folder, cluster_by=())
 
 
 def cohort_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +123,7 @@ def cohort_overview_as_of(
 # ---- weekly deaths -----------------------------------------------------------
 
 def death_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return _panel(spark, folder, "death_weekly")
+    return _panel(spark, folder, "death_weekly", ())
 
 
 def death_cohort_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,3 +321,13 @@ def capacity_rolling_means(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 7-day means of every capacity measure per region and day."""
     raw = read_table(spark, folder, "capacity_daily")
     return capacity.rolling_means(current_capacity(raw, REGION_CLUSTER))
+
+
+def vaccine_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """How well full vaccination protected against admission and death, adjusted for week and age."""
+    return effects.vaccine_effectiveness(hosp_panel(spark, folder), death_panel(spark, folder))
+
+
+def epidemic_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's epidemic waves: when they began, peaked and ended, and their positive tests."""
+    return effects.epidemic_waves(_tests(spark, folder))

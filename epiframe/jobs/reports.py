@@ -191,6 +191,12 @@ def write_overview(feeds: TableStore, reports: TableStore) -> None:
     reports.commit({"cohort_overview": Change(overview, slice_by=_week_year(), slices=None)})
 
 
+def rows_fingerprint(rows: DataFrame) -> str:
+    """Identity of a set of rows, whatever their order: new rows make a new batch."""
+    found = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{found[0]}-{found[1]}"
+
+
 def overview_refresh(
     spark: SparkSession, raw: DataFrame, cutoff: Column, feeds: TableStore, reports: TableStore
 ) -> DataFrame:
@@ -198,16 +204,15 @@ def overview_refresh(
     rows, rewriting only the cells they touch; returns the final rows of those cells."""
     early = raw.where(F.col("version") <= cutoff)
     late = raw.where(F.col("version") > cutoff)
-    merge_batch(feeds, HOSP_FEED, early, "up-to-cutoff")
-    if not reports.has("cohort_overview"):
+    merge_batch(feeds, HOSP_FEED, early, f"early:{rows_fingerprint(early)}")
+    if reports.has("cohort_overview"):
+        refresh_overview(feeds, reports, early, f"early:{rows_fingerprint(early)}")
+    else:
         write_overview(feeds, reports)
-    merge_batch(feeds, HOSP_FEED, late, "after-cutoff")
-    refresh_overview(feeds, reports, late, "after-cutoff")
+    late_id = f"late:{rows_fingerprint(late)}"
+    merge_batch(feeds, HOSP_FEED, late, late_id)
+    refresh_overview(feeds, reports, late, late_id)
     overview = reports.read("cohort_overview")
     touched = _cells_of(late)
     return overview.join(touched, _on_cells(overview, touched), "left_semi")
 
-
-def report_tables(reports: TableStore, names: Sequence[str]) -> dict[str, DataFrame]:
-    """The written report tables by name."""
-    return {name: reports.read(name) for name in names}

@@ -3,7 +3,9 @@
 Each function takes a session and the folder holding the feeds as
 ``<name>.parquet``, runs the job into a fresh folder below the session's
 checkpoint folder (``spark.checkpoint.dir``, shared by all executors) and
-returns the job's result table as a DataFrame read from what it wrote.
+returns the job's result table as a DataFrame read from what it wrote. Given a
+``root`` folder, a job keeps its tables and checkpoints there, so calling it again
+with the same ``root`` goes on from the last commit.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from epiframe.jobs.ingest import (
     FeedSpec,
     ingest_feed,
 )
-from epiframe.jobs.store import TableStore
+from epiframe.jobs.store import Change, TableStore
+from epiframe.plans import daily
 from epiframe.session import scratch_folder
 from epiframe.sources.feeds import read_table
 from epiframe.streaming import feeds as streams
@@ -33,88 +36,96 @@ def _path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _ingest(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
-    root = scratch_folder(spark, f"ingest-{spec.name}")
+def _ingest(spark: SparkSession, folder: str, spec: FeedSpec, root: str | None) -> DataFrame:
+    root = root or scratch_folder(spark, f"ingest-{spec.name}")
     return ingest_feed(spark, spec, _path(folder, spec.name), TableStore(spark, f"{root}/feeds"))
 
 
-def ingest_hosp_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, HOSP_FEED)
+def ingest_hosp_weekly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, HOSP_FEED, root)
 
 
-def ingest_death_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, DEATH_FEED)
+def ingest_death_weekly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, DEATH_FEED, root)
 
 
-def ingest_tests_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, TESTS_FEED)
+def ingest_tests_daily(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, TESTS_FEED, root)
 
 
-def ingest_capacity_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, CAPACITY_FEED)
+def ingest_capacity_daily(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, CAPACITY_FEED, root)
 
 
-def _stores(spark: SparkSession, name: str) -> tuple[TableStore, TableStore]:
-    root = scratch_folder(spark, name)
+def _stores(spark: SparkSession, name: str, root: str | None) -> tuple[TableStore, TableStore]:
+    root = root or scratch_folder(spark, name)
     return TableStore(spark, f"{root}/feeds"), TableStore(spark, f"{root}/reports")
 
 
-def hosp_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
-    feeds, out = _stores(spark, "hosp-weekly-report")
+def hosp_weekly_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    feeds, out = _stores(spark, "hosp-weekly-report", root)
     return reports.hosp_weekly_report(spark, _path(folder, "hosp_weekly"), feeds, out)
 
 
-def daily_series_report(spark: SparkSession, folder: str) -> DataFrame:
-    feeds, out = _stores(spark, "daily-series-report")
+def daily_series_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    feeds, out = _stores(spark, "daily-series-report", root)
     return reports.daily_series_report(
         spark, _path(folder, "tests_daily"), _path(folder, "capacity_daily"), feeds, out
     )
 
 
-def chart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    feeds, out = _stores(spark, "chart-refresh")
+def chart_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    feeds, out = _stores(spark, "chart-refresh", root)
     return reports.chart_refresh(
         spark, _path(folder, "hosp_weekly"), _path(folder, "death_weekly"), feeds, out
     )
 
 
-def tests_validation(spark: SparkSession, folder: str) -> DataFrame:
-    feeds, out = _stores(spark, "tests-validation")
+def tests_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    feeds, out = _stores(spark, "tests-validation", root)
     return reports.validation_report(spark, _path(folder, "tests_daily"), feeds, out, weekly=False)
 
 
-def weekly_validation(spark: SparkSession, folder: str) -> DataFrame:
-    feeds, out = _stores(spark, "weekly-validation")
+def weekly_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    feeds, out = _stores(spark, "weekly-validation", root)
     return reports.validation_report(spark, _path(folder, "hosp_weekly"), feeds, out, weekly=True)
 
 
 def overview_refresh(
-    spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF, root: str | None = None
 ) -> DataFrame:
-    feeds, out = _stores(spark, "overview-refresh")
+    feeds, out = _stores(spark, "overview-refresh", root)
     raw = read_table(spark, folder, "hosp_weekly")
     return reports.overview_refresh(spark, raw, F.lit(cutoff), feeds, out)
 
 
-def tests_stream_current(spark: SparkSession, folder: str) -> DataFrame:
+def tests_stream_current(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return streams.tests_stream_current(
-        spark, _path(folder, "tests_daily"), scratch_folder(spark, "tests-stream-current")
+        spark, _path(folder, "tests_daily"), root or scratch_folder(spark, "tests-stream-current")
     )
 
 
-def tests_stream_trends(spark: SparkSession, folder: str) -> DataFrame:
+def tests_stream_trends(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return streams.tests_stream_trends(
-        spark, _path(folder, "tests_daily"), scratch_folder(spark, "tests-stream-trends")
+        spark, _path(folder, "tests_daily"), root or scratch_folder(spark, "tests-stream-trends")
     )
 
 
-def canton_stream_daily(spark: SparkSession, folder: str) -> DataFrame:
+def canton_stream_daily(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return streams.canton_stream_daily(
-        spark, _path(folder, "tests_daily"), scratch_folder(spark, "canton-stream-daily")
+        spark, _path(folder, "tests_daily"), root or scratch_folder(spark, "canton-stream-daily")
     )
 
 
-def hosp_stream_overview(spark: SparkSession, folder: str) -> DataFrame:
+def hosp_stream_overview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return streams.hosp_stream_overview(
-        spark, _path(folder, "hosp_weekly"), scratch_folder(spark, "hosp-stream-overview")
+        spark, _path(folder, "hosp_weekly"), root or scratch_folder(spark, "hosp-stream-overview")
     )
+
+
+def tests_revision_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write every published state of the daily test table with the time it was valid."""
+    _, out = _stores(spark, "tests-revision-history", root)
+    history = daily.revision_history(read_table(spark, folder, "tests_daily"))
+    out.commit({"tests_revision_history": Change(history)})
+    return out.read("tests_revision_history")

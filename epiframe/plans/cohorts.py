@@ -305,15 +305,12 @@ def events_side_by_side(hosp_weeks: DataFrame, death_weeks: DataFrame) -> DataFr
 def deaths_per_admissions(hosp_panel: DataFrame, death_panel: DataFrame) -> DataFrame:
     """Deaths per 100 admissions for each region, week, age class and status.
 
-    One row per admissions panel row; deaths come from the death panel's row
-    of the same key (NULL when it has none). Both panels hold one row per key,
-    so the join cannot multiply rows.
+    One row per key of either panel; what the other one lacks is NULL. Both
+    panels hold one row per key, so the join cannot multiply rows.
     """
-    keys = ["geoRegion", "date", "altersklasse", "vaccination_status"]
+    keys = ["geoRegion", "date", "year", "kw", "altersklasse", "vaccination_status"]
     deaths = death_panel.select(*keys, F.col("entries").alias("deaths"))
-    joined = hosp_panel.select(*keys, "year", "kw", F.col("entries").alias("admissions")).join(
-        deaths, on=keys, how="left"
-    )
+    joined = hosp_panel.select(*keys, F.col("entries").alias("admissions")).join(deaths, on=keys, how="full")
     return joined.select(
         "geoRegion", "date", "year", "kw", "altersklasse", "vaccination_status", "admissions", "deaths",
         round_half_even(ieee_divide("deaths", "admissions") * F.lit(100.0), 2).alias("deaths_per_100"),

@@ -266,9 +266,12 @@ OVERVIEW_REFRESH_SQL = (
 DEATHS_PER_ADMISSIONS_SQL = (
     f"WITH {_panel_ctes('hosp_weekly')}, hp AS (SELECT * FROM panel), "
     f"{_panel_ctes('death_weekly', cur='dcur', panel='dpanel')}, "
-    f"j AS (SELECT h.geoRegion, h.date, h.year, h.kw, h.altersklasse, h.vaccination_status, "
+    f"j AS (SELECT coalesce(h.geoRegion, d.geoRegion) AS geoRegion, coalesce(h.date, d.date) AS date, "
+    f"coalesce(h.year, d.year) AS year, coalesce(h.kw, d.kw) AS kw, "
+    f"coalesce(h.altersklasse, d.altersklasse) AS altersklasse, "
+    f"coalesce(h.vaccination_status, d.vaccination_status) AS vaccination_status, "
     f"h.entries AS admissions, d.entries AS deaths, {div_sql('d.entries', 'h.entries')} * 100.0 AS r "
-    f"FROM hp h LEFT JOIN dpanel d ON h.geoRegion = d.geoRegion AND h.date = d.date "
+    f"FROM hp h FULL JOIN dpanel d ON h.geoRegion = d.geoRegion AND h.date = d.date "
     f"AND h.altersklasse = d.altersklasse AND h.vaccination_status = d.vaccination_status) "
     f"SELECT * EXCLUDE (r), {round_sql('r', 2)} AS deaths_per_100 FROM j"
 )

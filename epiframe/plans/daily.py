@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from epiframe.functions.calendar import day_week, week_key_text
 from epiframe.functions.numeric import ieee_divide, round_half_even, strict_sum
 from epiframe.functions.text import trim_to_null
+from epiframe.operators.current import TESTS_TEXT, normalise_text
 from epiframe.operators.rolling import day_frame, full_frame_sum, row_frame
 
 NATIONAL = "CH"
@@ -262,30 +263,41 @@ def canton_rolling_tests(current: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day tests, positivity and incidence per canton.
 
     Each canton day first sums its districts (NULL terms skipped and counted
-    in ``null_rows``, as in the canton daily totals; ``population`` is the sum
-    of the districts' populations that day). The frame then covers the row's
-    day and the ``days - 1`` calendar days before it: ``tests_7d`` and
+    in ``null_rows``, as in the canton daily totals). The frame then covers the
+    row's day and the ``days - 1`` calendar days before it: ``tests_7d`` and
     ``pos_7d`` are NULL if a day in the frame has no total, ``null_rows_7d``
-    adds up the skipped district rows, and the incidence divides the
-    positives by the row's own population.
+    adds up the skipped district rows, and ``population``, which the incidence
+    divides by, adds up each district's greatest one in the frame, so a
+    district that misses a day still counts.
 
     Plan: the district sums combine map-side, so a canton holding a large
     share of the districts does not load one task; the window then runs on
     one row per canton and day, bounded by the calendar.
     """
+    districts = current.withColumn("canton", trim_to_null("canton")).where(F.col("canton").isNotNull())
+    # A district's population counts on its day and on the days whose frame reaches back to it.
+    reached = districts.select(
+        "canton", "geoRegion", "pop", "entries", "entries_pos", "datum",
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later"),
+    )
+    own = F.col("later") == 0
+    by_district = reached.groupBy("canton", F.date_add("datum", F.col("later")).alias("datum"), "geoRegion").agg(
+        F.max("pop").alias("pop"),
+        F.count(F.when(own, F.lit(1))).alias("rows"),
+        F.sum(F.when(own, F.col("entries"))).alias("entries"),
+        F.sum(F.when(own, F.col("entries_pos"))).alias("entries_pos"),
+    )
+    missing = (F.col("rows") > 0) & (F.col("entries").isNull() | F.col("entries_pos").isNull())
     totals = (
-        current.withColumn("canton", trim_to_null("canton"))
-        .where(F.col("canton").isNotNull())
-        .groupBy("canton", "datum")
+        by_district.groupBy("canton", "datum")
         .agg(
-            F.count(F.lit(1)).alias("districts"),
+            F.sum("rows").alias("districts"),
             F.sum("entries").alias("tests"),
             F.sum("entries_pos").alias("positives"),
-            F.count(
-                F.when(F.col("entries").isNull() | F.col("entries_pos").isNull(), F.lit(1))
-            ).alias("null_rows"),
+            F.count(F.when(missing, F.lit(1))).alias("null_rows"),
             F.sum("pop").alias("population"),
         )
+        .where("districts > 0")
     )
     frame = day_frame(["canton"], "datum", days)
     rolled = totals.select(
@@ -306,3 +318,22 @@ def canton_rolling_tests(current: DataFrame, days: int = 7) -> DataFrame:
             ),
         }
     )
+
+
+def revision_history(raw: DataFrame) -> DataFrame:
+    """Every published state of the daily test table, with the time from which and until which it held.
+
+    A state ends with the next version of its region and day. A version that
+    holds differing rows gives no state but ends the one before it.
+    """
+    keys = ["geoRegion", "datum", "version"]
+    rows = normalise_text(raw, TESTS_TEXT).where("geoRegion is not null and datum is not null")
+    values = F.struct(*(c for c in rows.columns if c not in keys))
+    states = rows.groupBy(*keys).agg(F.min(values).alias("low"), F.max(values).alias("high"))
+    # A region's day has one row per version here.
+    following = Window.partitionBy("geoRegion", "datum").orderBy("version")
+    dated = states.withColumn("valid_to", F.lead("version").over(following)).where("low = high")
+    return dated.select(
+        "geoRegion", "low.canton", "datum", "low.entries", "low.entries_pos", "low.entries_neg", "low.pos_anteil", "low.pop",
+        F.col("version").alias("valid_from"), "valid_to",
+    )

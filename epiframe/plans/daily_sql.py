@@ -200,14 +200,18 @@ CAPACITY_ROLLING_MEANS_SQL = (
 CANTON_ROLLING_TESTS_SQL = (
     f"WITH {current_tests_ctes('cur')}, c0 AS (SELECT canton, datum, count(*) AS districts, "
     f"sum(entries) AS tests, sum(entries_pos) AS positives, "
-    f"count(*) FILTER (WHERE entries IS NULL OR entries_pos IS NULL) AS null_rows, sum(pop) AS population "
+    f"count(*) FILTER (WHERE entries IS NULL OR entries_pos IS NULL) AS null_rows "
     f"FROM cur WHERE canton IS NOT NULL GROUP BY canton, datum), "
+    f"d0 AS (SELECT p.canton, p.datum, q.geoRegion, max(q.pop) AS pop FROM c0 p JOIN cur q "
+    f"ON q.canton = p.canton AND q.datum BETWEEN p.datum - 6 AND p.datum GROUP BY ALL), "
+    f"d1 AS (SELECT canton, datum, sum(pop) AS population FROM d0 GROUP BY ALL), "
     f"c1 AS (SELECT p.canton, p.datum, CAST(count(*) AS INTEGER) AS days_present, p.districts, "
     f"CAST(CASE WHEN count(q.tests) = count(*) THEN sum(q.tests) END AS BIGINT) AS tests_7d, "
     f"CAST(CASE WHEN count(q.positives) = count(*) THEN sum(q.positives) END AS BIGINT) AS pos_7d, "
-    f"CAST(sum(q.null_rows) AS BIGINT) AS null_rows_7d, CAST(p.population AS BIGINT) AS population "
+    f"CAST(sum(q.null_rows) AS BIGINT) AS null_rows_7d, CAST(any_value(d1.population) AS BIGINT) AS population "
     f"FROM c0 p JOIN c0 q ON q.canton = p.canton AND q.datum BETWEEN p.datum - 6 AND p.datum "
-    f"GROUP BY p.canton, p.datum, p.districts, p.population), "
+    f"JOIN d1 ON d1.canton = p.canton AND d1.datum = p.datum "
+    f"GROUP BY p.canton, p.datum, p.districts), "
     f"c2 AS (SELECT *, {div_sql('pos_7d', 'tests_7d')} * 100.0 AS x, "
     f"{div_sql('pos_7d', 'population')} * 100000.0 AS y FROM c1) "
     f"SELECT * EXCLUDE (x, y), {round_sql('x', 2)} AS positivity_7d, {round_sql('y', 2)} AS incidence_7d FROM c2"

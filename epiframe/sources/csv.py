@@ -3,9 +3,8 @@
 Exports may come as several files whose columns are in different orders,
 with fields padded by spaces and missing values written as ``NA`` or left
 empty. Spark's CSV reader binds columns by position after the first file's
-header, so files are read as text instead: each line is split as CSV, the
-header line of each file is found by its names, and every data line takes its
-columns by the position its own file's header gives them. Then values are
+header, so files are read as text instead: each line is split as CSV, and every
+data line takes its columns by the position its own file's header gives them. Then values are
 trimmed, ``NA`` and empty fields become NULL, and each column is cast to its
 declared type (counts through a double, so ``1e5`` reads as 100000).
 Known limit: a quoted field may not span lines.
@@ -22,20 +21,20 @@ from pyspark.sql import types as T
 from epiframe.functions.text import trim_to_null
 
 MISSING = ("NA",)
-# Up to this many files the header table (one short row per file) is broadcast.
-BROADCAST_FILES = 100000
+# A field after its comma: quoted, with doubled quotes inside, or plain.
+_FIELD = r',[ \t]*"(?:[^"]|"")*"[ \t]*(?=,|$)|,[^,]*'
 
 
-def _file_count(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    n = 0
-    while files.hasNext() and n <= BROADCAST_FILES:
-        files.next()
-        n += 1
-    return n
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line, as many as it has, trimmed and unquoted; empty ones are NULL."""
+
+    def plain(field: Column) -> Column:
+        text = F.trim(F.substring(field, 2, 2**31 - 1))
+        quoted = text.startswith('"') & text.endswith('"') & (F.length(text) > 1)
+        inner = F.replace(F.regexp_replace(text, r'^"|"$', ""), F.lit('""'), F.lit('"'))
+        return trim_to_null(F.when(quoted, inner).otherwise(text))
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(0)), plain)
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -56,29 +55,35 @@ def read_feed_csv(
     schema: T.StructType,
     missing: Sequence[str] = MISSING,
 ) -> DataFrame:
-    """Read headed CSV files under ``path``; one row per record, columns by header name."""
+    """Read headed CSV files under ``path``; one row per record, columns by header name.
+
+    The first line of each file is its header. Columns that the schema does not
+    name are ignored, and named ones that a file lacks are NULL in its records. A
+    file whose header has none of the names raises an error.
+    """
     names = [f.name for f in schema.fields]
-    width = len(names)
-    split_schema = ", ".join(f"c{i} string" for i in range(width))
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).where(F.length("value") > 0).select(
-        F.input_file_name().alias("_file"),
-        F.from_csv(F.col("value"), split_schema, {"mode": "PERMISSIVE"}).alias("_f"),
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_line"),
+            F.regexp_replace("value", "^\ufeff", "").alias("value"),
+        )
+        .where(F.length("value") > 0)
     )
-    fields = F.transform(F.array(*[F.col(f"_f.c{i}") for i in range(width)]), trim_to_null)
-    lines = lines.select("_file", fields.alias("_fields"))
-    is_header = F.lit(True)
-    for name in names:
-        is_header = is_header & F.coalesce(F.array_contains(F.col("_fields"), name), F.lit(False))
-    headers = lines.where(is_header).select("_file", F.col("_fields").alias("_header"))
-    # One header row per file: broadcast it when the file count is known to be
-    # small, so a file holding most of the rows never skews a shuffle join.
-    if _file_count(spark, path) <= BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    data = lines.where(~is_header).join(headers, "_file")
+    first = lines.where("_start = 0").groupBy("_file").agg(F.min(F.struct("_line", "value")).alias("_first"))
+    header = _fields(F.col("_first.value"))
+    known = F.arrays_overlap(F.array_compact(header), F.array(*map(F.lit, names)))
+    unknown = F.raise_error(F.concat(F.lit("no known column in the header of "), F.col("_file")))
+    headers = first.select("_file", F.when(known, header).otherwise(unknown.cast("array<string>")).alias("_header"))
+    # One short row per file: adaptive execution broadcasts it or splits a large file's side.
+    data = lines.select("_file", _fields(F.col("value")).alias("_fields")).join(headers, "_file").where("_fields != _header")
     values = {}
     for field in schema.fields:
         position = F.array_position(F.col("_header"), field.name).cast("int")
-        raw = F.when(position > 0, F.element_at(F.col("_fields"), position))
+        raw = F.when(position > 0, F.get(F.col("_fields"), position - 1))
         raw = F.when(~raw.isin(*missing), raw)
         values[field.name] = _typed(raw, field.dataType).alias(field.name)
     return data.select(*[values[n] for n in names])

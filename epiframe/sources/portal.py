@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = r"(?is)<!--.*?(-->|$)|<script\b[^>]*>.*?(</script\s*>|$)|<style\b[^>]*>.*?(</style\s*>|$)"
+_HIDDEN = r"(?is)<!--.*?(-->|$)|<script(?=[\s/>])[^>]*>.*?(</script\s*>|$)|<style(?=[\s/>])[^>]*>.*?(</style\s*>|$)"
 _ANCHOR = r"(?i)<a([\s/][^>]*)?>"
-_HREF = r"""(?i)(?:^|[\s/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# An attribute with its value, which may be double-quoted, single-quoted or bare.
+_ATTRIBUTE = r"""([^\s/>=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
 # The five basic HTML entities and their characters; &amp; is decoded last so
 # that "&amp;lt;" becomes "&lt;" and not "<".
 _ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
@@ -29,10 +30,12 @@ def _decode(c: Column) -> Column:
 
 
 def _href(attributes: Column) -> Column:
-    value = F.concat(
-        *[F.regexp_extract(attributes, _HREF, group) for group in (1, 2, 3)]
+    named = F.filter(
+        F.regexp_extract_all(attributes, F.lit(_ATTRIBUTE), F.lit(0)), lambda one: one.rlike(r"(?i)^href\s*=")
     )
-    return F.when(attributes.rlike(_HREF), _decode(value))
+    first = F.get(named, F.lit(0))
+    value = F.concat(*[F.regexp_extract(first, _ATTRIBUTE, group) for group in (2, 3, 4)])
+    return F.when(F.size(named) > 0, _decode(value))
 
 
 def anchor_attributes(html: Column | str) -> Column:

@@ -79,6 +79,15 @@ def test_report_rerun_publishes_the_same_rows(spark, data_root, scratch):
     assert {n: sorted(map(str, out.read(n).collect())) for n in tables} == snapshot
 
 
+def test_a_second_refresh_takes_in_new_rows(spark, data_root, scratch):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "hosp_weekly")
+    first, cutoff = raw.where("date < 202200"), F.lit(dt.datetime(2021, 12, 1))
+    feeds, out = TableStore(spark, f"{scratch}/feeds"), TableStore(spark, f"{scratch}/reports")
+    reports.overview_refresh(spark, first, cutoff, feeds, out)
+    reports.overview_refresh(spark, raw, cutoff, feeds, out)
+    assert _same(out.read("cohort_overview"), cohorts.cohort_overview(cohorts.weekly_panel(current_weekly(raw))))
+
+
 def test_overview_refresh_equals_whole_table_overview(spark, data_root, scratch):
     raw = read_table(spark, os.path.join(data_root, "odd"), "hosp_weekly")
     feeds, out = TableStore(spark, f"{scratch}/feeds"), TableStore(spark, f"{scratch}/reports")

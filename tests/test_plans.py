@@ -32,7 +32,8 @@ def test_exchanges_are_few(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     limits = {"cohort_overview": 2, "testing_trends_by_region": 2, "total_rows_consistency": 2, "page_links": 0, "feed_download_url": 0,
               "hosp_rolling_incidence": 2, "death_rolling_incidence": 2, "capacity_rolling_means": 2,
-              "canton_rolling_tests": 3}
+              "canton_rolling_tests": 4, "hosp_panel": 1, "death_panel": 1,
+              "current_hosp_weekly": 1, "current_death_weekly": 1, "death_incidence_series": 1}
     for name, limit in limits.items():
         assert _plan(getattr(A, name)(spark, folder)).count("Exchange") <= limit, name
 

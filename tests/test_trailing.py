@@ -106,6 +106,13 @@ def test_canton_rolling_tests_sum_districts_then_days(spark):
     assert (k02.days_present, k02.tests_7d, k02.positivity_7d) == (1, 5, 0.0)
 
 
+def test_canton_population_holds_when_a_district_misses_a_day(spark):
+    rows = [("D000001", "K01", dt.date(2022, 1, d), 10, 1, 9, 10.0, 1000) for d in (1, 2, 3)]
+    rows.append(("D000002", "K01", dt.date(2022, 1, 1), 10, 1, 9, 10.0, 3000))
+    found = daily.canton_rolling_tests(current_tests(daily_feed(spark, rows))).collect()
+    assert {r.datum.day: (r.districts, r.population) for r in found} == {1: (2, 4000), 2: (1, 4000), 3: (1, 4000)}
+
+
 def test_odd_week_keys_do_not_raise(spark):
     df = spark.createDataFrame([(None, 5), (2021, None), (2021, 0), (9999, 53)], "year int, kw int")
     days = [r[0] for r in df.select(F.unix_date(iso_week_monday("year", "kw"))).collect()]
