@@ -5,7 +5,7 @@ the rows of the key's greatest version: one row for a settled key (state
 ``current``), several for a key whose greatest version holds differing rows
 (state ``conflict``, held back until a later version settles it), and the
 rows whose required key columns are NULL (state ``null_key``). The table is
-cut into slices (months or years), and a batch rewrites only the slices it
+cut into slices (months or weeks), and a batch rewrites only the slices it
 touches. Each merged batch id is recorded in the same commit as the data, so
 a repeated or replayed batch changes nothing and a stopped job resumes from
 the last commit without losing or doubling rows. Merging is order-free:
@@ -35,6 +35,7 @@ ROW_STATE = "row_state"
 CURRENT = "current"
 CONFLICT = "conflict"
 NULL_KEY = "null_key"
+UNKEYED = "ef_unkeyed"
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ def _month(c: str) -> Callable[[], Column]:
     return lambda: F.date_format(F.col(c), "yyyy-MM")
 
 
-def _week_year() -> Column:
-    return F.expr("date div 100")
+def _week() -> Column:
+    return F.col("date")
 
 
 TESTS_FEED = FeedSpec(
@@ -64,11 +65,11 @@ TESTS_FEED = FeedSpec(
 )
 HOSP_FEED = FeedSpec(
     "hosp_weekly", HOSP_WEEKLY_SCHEMA, cur.HOSP_KEY, cur.HOSP_REQUIRED, cur.HOSP_TEXT,
-    "version", _week_year,
+    "version", _week,
 )
 DEATH_FEED = FeedSpec(
     "death_weekly", DEATH_WEEKLY_SCHEMA, cur.HOSP_KEY, cur.HOSP_REQUIRED, cur.HOSP_TEXT,
-    "version", _week_year,
+    "version", _week,
 )
 CAPACITY_FEED = FeedSpec(
     "capacity_daily", CAPACITY_DAILY_SCHEMA, cur.CAPACITY_KEY, cur.CAPACITY_REQUIRED,
@@ -76,52 +77,57 @@ CAPACITY_FEED = FeedSpec(
 )
 
 
-def _applied_key(spec: FeedSpec) -> str:
-    return f"batches:{spec.name}"
+def merged_before(store: TableStore, log: str, batch_id: str | int) -> bool:
+    """Whether a store has taken in a batch: a named one, or a stream's epoch by its number."""
+    if isinstance(batch_id, int):
+        return batch_id <= store.meta(f"{log}:epoch", -1)
+    return batch_id in store.meta(log, [])
 
 
-def merge_batch(store: TableStore, spec: FeedSpec, batch: DataFrame, batch_id: str) -> bool:
-    """Merge one delivery batch into the feed's table; False if it was merged before."""
-    applied = store.meta(_applied_key(spec), [])
-    if batch_id in applied:
+def remembered(store: TableStore, log: str, batch_id: str | int) -> dict:
+    """What a commit notes about a batch. Epochs come in order, so only the last one is kept."""
+    if isinstance(batch_id, int):
+        return {f"{log}:epoch": batch_id}
+    return {log: store.meta(log, []) + [batch_id]}
+
+
+def merge_batch(store: TableStore, spec: FeedSpec, batch: DataFrame, batch_id: str | int) -> bool:
+    """Merge one delivery batch into the feed's table; False if it was merged before.
+
+    The batch is read twice, the first time for its dates alone, and never cached.
+    Rows without a required key column are grouped by their whole content, so one
+    aggregate settles keys and drops repeated rows.
+    """
+    log = f"batches:{spec.name}"
+    version = store.manifest()["version"]
+    if merged_before(store, log, batch_id):
         return False
     columns = [f.name for f in spec.schema.fields]
-    rows = cur.normalise_text(batch.select(*columns), spec.text).persist()
-    try:
-        slice_by = spec.slice_by()
-        touched = touched_slices(rows, slice_by)
-        missing = F.lit(False)
-        for c in spec.required:
-            missing = missing | F.col(c).isNull()
-        state_type = T.StructType(spec.schema.fields + [T.StructField(ROW_STATE, T.StringType())])
-        old = (
-            store.read(spec.name, touched)
-            if store.has(spec.name)
-            else store.spark.createDataFrame([], state_type)
-        )
-        candidates = old.where(F.col(ROW_STATE).isin(CURRENT, CONFLICT)).drop(ROW_STATE)
-        latest = cur.tagged_latest_rows(
-            candidates.unionByName(rows.where(~missing)), spec.key, spec.version,
-            ROW_STATE, CURRENT, CONFLICT,
-        )
-        null_rows = (
-            old.where(F.col(ROW_STATE) == NULL_KEY)
-            .drop(ROW_STATE)
-            .unionByName(rows.where(missing))
-            .dropDuplicates()
-        )
-        merged = latest.unionByName(null_rows.withColumn(ROW_STATE, F.lit(NULL_KEY)))
-        store.commit(
-            {spec.name: Change(merged, slice_by=slice_by, slices=touched)},
-            meta={_applied_key(spec): applied + [batch_id]},
-        )
-    finally:
-        rows.unpersist()
+    slice_by = spec.slice_by()
+    touched = touched_slices(batch, slice_by)
+    rows = cur.normalise_text(batch.select(*columns), spec.text)
+    if store.has(spec.name):
+        rows = store.read(spec.name, touched).drop(ROW_STATE).unionByName(rows)
+    missing = F.lit(False)
+    for c in spec.required:
+        missing = missing | F.col(c).isNull()
+    merged = cur.tagged_latest_rows(
+        rows.withColumn(UNKEYED, F.when(missing, F.struct(*columns))), (*spec.key, UNKEYED), spec.version,
+        ROW_STATE, CURRENT, CONFLICT,
+    )
+    state = F.when(F.col(UNKEYED).isNotNull(), F.lit(NULL_KEY)).otherwise(F.col(ROW_STATE))
+    store.commit(
+        {spec.name: Change(merged.withColumn(ROW_STATE, state).drop(UNKEYED), slice_by=slice_by, slices=touched)},
+        meta=remembered(store, log, batch_id),
+        after=version,
+    )
     return True
 
 
 def read_current(store: TableStore, spec: FeedSpec, slices: Iterable[str] | None = None) -> DataFrame:
-    """The current rows of a feed table (one per key), in the feed's column order."""
+    """The current rows of a feed table (one per key), in the feed's column order; none before its first batch."""
+    if not store.has(spec.name):
+        return store.spark.createDataFrame([], spec.schema)
     return store.read(spec.name, slices).where(F.col(ROW_STATE) == CURRENT).drop(ROW_STATE)
 
 
@@ -143,10 +149,9 @@ def read_quarantine(store: TableStore, spec: FeedSpec) -> DataFrame:
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of the files under ``path`` (names, sizes, modification times).
 
-    Spark lists the files (the binary file source reads only their metadata
-    here, never their content) and the executors add up one hash per file, so
-    the result does not depend on listing order and no file list passes
-    through the driver.
+    The binary file source reads only their metadata here, never their content,
+    and the executors add up one hash per file, so the result does not depend on
+    the order in which Spark lists them.
     """
     files = (
         spark.read.format("binaryFile")

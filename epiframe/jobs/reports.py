@@ -8,8 +8,6 @@ publishes the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +18,16 @@ from epiframe.jobs.ingest import (
     TESTS_FEED,
     ingest_feed,
     merge_batch,
+    merged_before,
     read_current,
+    remembered,
 )
 from epiframe.jobs.store import Change, TableStore, touched_slices
 from epiframe.operators.current import normalise_text
-from epiframe.plans import capacity, charts, checks, cohorts, daily
-
-WEEK_YEAR = "date div 100"
+from epiframe.plans import capacity, charts, checks, cohorts, daily, situation
 
-
-def _week_year() -> Column:
-    return F.expr(WEEK_YEAR)
+#: Where a report store notes the refreshes of its overview.
+REFRESHES = "overview_refreshes"
 
 
 def hosp_weekly_report(
@@ -41,8 +38,9 @@ def hosp_weekly_report(
     current = ingest_feed(spark, HOSP_FEED, feed_path, feeds)
     panel = cohorts.weekly_panel(current)
     overview = cohorts.cohort_overview(panel).persist()
+    # One row per region, age class and status.
+    shares = cohorts.period_shares(overview).persist()
     try:
-        shares = cohorts.period_shares(overview)
         reports.commit(
             {
                 "cohort_overview": Change(overview),
@@ -52,6 +50,7 @@ def hosp_weekly_report(
             }
         )
     finally:
+        shares.unpersist()
         overview.unpersist()
     return cohorts.comparison_by_week(reports.read("comparison_by_age"))
 
@@ -130,6 +129,17 @@ def validation_report(
     return reports.read(name)
 
 
+def weekly_situation_report(
+    spark: SparkSession, tests_path: str, hosp_path: str, death_path: str, feeds: TableStore, reports: TableStore
+) -> DataFrame:
+    """Ingest the test, admission and death feeds, write the weekly situation per region and return it."""
+    tests = ingest_feed(spark, TESTS_FEED, tests_path, feeds)
+    hosp = ingest_feed(spark, HOSP_FEED, hosp_path, feeds)
+    deaths = ingest_feed(spark, DEATH_FEED, death_path, feeds)
+    reports.commit({"weekly_situation": Change(situation.weekly_situation(tests, hosp, deaths))})
+    return reports.read("weekly_situation")
+
+
 # ---- incremental overview -----------------------------------------------------
 
 CELL_KEYS = ("geoRegion", "date", "altersklasse")
@@ -152,43 +162,34 @@ def _on_cells(left: DataFrame, cells: DataFrame) -> Column:
 
 
 def refresh_overview(
-    feeds: TableStore, reports: TableStore, touched_rows: DataFrame, refresh_id: str
-) -> DataFrame:
-    """Rewrite the overview rows of the cells ``touched_rows`` fall in.
+    feeds: TableStore, reports: TableStore, touched_rows: DataFrame, refresh_id: str | int
+) -> None:
+    """Rewrite the overview rows of the cells ``touched_rows`` fall in; nothing if this refresh was applied before.
 
-    Untouched cells of the affected week-year slices are copied as written;
-    touched cells are recomputed from the current feed table. Returns the
-    touched cells (empty if this refresh was applied before).
+    Touched cells are recomputed from the current feed table. The other cells of
+    their weeks are copied as written, and other weeks keep their files. The first
+    refresh writes the whole overview.
     """
+    if merged_before(reports, REFRESHES, refresh_id):
+        return
+    noted = remembered(reports, REFRESHES, refresh_id)
+    week = F.col("date")
+    if not reports.has("cohort_overview"):
+        overview = cohorts.cohort_overview(cohorts.weekly_panel(read_current(feeds, HOSP_FEED)))
+        reports.commit({"cohort_overview": Change(overview, slice_by=week)}, meta=noted)
+        return
     cells = _cells_of(touched_rows).persist()
     try:
-        applied = reports.meta("overview_refreshes", [])
-        if refresh_id in applied:
-            return cells
-        slices = touched_slices(cells, _week_year())
-        current = read_current(feeds, HOSP_FEED, slices)
-        panel = cohorts.weekly_panel(current)
-        touched_panel = panel.join(cells, _on_cells(panel, cells), "left_semi")
-        recomputed = cohorts.cohort_overview(touched_panel)
-        old = reports.read("cohort_overview", slices)
+        weeks = touched_slices(cells, week)
+        panel = cohorts.weekly_panel(read_current(feeds, HOSP_FEED, weeks))
+        recomputed = cohorts.cohort_overview(panel.join(cells, _on_cells(panel, cells), "left_semi"))
+        old = reports.read("cohort_overview", weeks)
         kept = old.join(cells, _on_cells(old, cells), "left_anti")
         reports.commit(
-            {
-                "cohort_overview": Change(
-                    kept.unionByName(recomputed), slice_by=_week_year(), slices=slices
-                )
-            },
-            meta={"overview_refreshes": applied + [refresh_id]},
+            {"cohort_overview": Change(kept.unionByName(recomputed), slice_by=week, slices=weeks)}, meta=noted
         )
     finally:
         cells.unpersist()
-    return cells
-
-
-def write_overview(feeds: TableStore, reports: TableStore) -> None:
-    """Write the overview of the current admissions table, sliced by week year."""
-    overview = cohorts.cohort_overview(cohorts.weekly_panel(read_current(feeds, HOSP_FEED)))
-    reports.commit({"cohort_overview": Change(overview, slice_by=_week_year(), slices=None)})
 
 
 def rows_fingerprint(rows: DataFrame) -> str:
@@ -204,14 +205,10 @@ def overview_refresh(
     rows, rewriting only the cells they touch; returns the final rows of those cells."""
     early = raw.where(F.col("version") <= cutoff)
     late = raw.where(F.col("version") > cutoff)
-    merge_batch(feeds, HOSP_FEED, early, f"early:{rows_fingerprint(early)}")
-    if reports.has("cohort_overview"):
-        refresh_overview(feeds, reports, early, f"early:{rows_fingerprint(early)}")
-    else:
-        write_overview(feeds, reports)
-    late_id = f"late:{rows_fingerprint(late)}"
-    merge_batch(feeds, HOSP_FEED, late, late_id)
-    refresh_overview(feeds, reports, late, late_id)
+    for name, rows in (("early", early), ("late", late)):
+        batch_id = f"{name}:{rows_fingerprint(rows)}"
+        merge_batch(feeds, HOSP_FEED, rows, batch_id)
+        refresh_overview(feeds, reports, rows, batch_id)
     overview = reports.read("cohort_overview")
     touched = _cells_of(late)
     return overview.join(touched, _on_cells(overview, touched), "left_semi")

@@ -26,7 +26,7 @@ from epiframe.jobs.ingest import (
     ingest_feed,
 )
 from epiframe.jobs.store import Change, TableStore
-from epiframe.plans import daily
+from epiframe.plans import daily, situation
 from epiframe.session import scratch_folder
 from epiframe.sources.feeds import read_table
 from epiframe.streaming import feeds as streams
@@ -129,3 +129,14 @@ def tests_revision_history(spark: SparkSession, folder: str, root: str | None =
     history = daily.revision_history(read_table(spark, folder, "tests_daily"))
     out.commit({"tests_revision_history": Change(history)})
     return out.read("tests_revision_history")
+
+
+def weekly_situation_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    feeds, out = _stores(spark, "weekly-situation", root)
+    paths = [_path(folder, name) for name in ("tests_daily", "hosp_weekly", "death_weekly")]
+    return reports.weekly_situation_report(spark, *paths, feeds, out)
+
+
+def admission_forecast(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Forecast admissions from the written weekly situation."""
+    return situation.admission_forecast(weekly_situation_report(spark, folder, root))

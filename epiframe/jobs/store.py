@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,6 @@ class Change:
     df: DataFrame
     slice_by: Column | None = None
     slices: list[str] | None = None
-    replaced: list[str] = field(default_factory=list)
 
 
 class TableStore:
@@ -132,13 +131,9 @@ class TableStore:
             df.write.mode("errorifexists").parquet(target)
             return folder, [folder]
         sliced = df.withColumn(SLICE, F.coalesce(slice_by.cast("string"), F.lit(_NO_SLICE)))
-        # Range partitioning on (slice, row hash) keeps each task on one or two
-        # slices, so files stay few, and spreads a large slice over many tasks,
-        # so no task writes a whole slice.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        sliced.repartitionByRange(F.col(SLICE), spread).write.mode("errorifexists").partitionBy(
-            SLICE
-        ).parquet(target)
+        # Rebalancing brings a slice's rows together, so files stay few, and splits a
+        # large slice over several tasks by its measured size, without a sampling job.
+        sliced.hint("rebalance", SLICE).write.mode("errorifexists").partitionBy(SLICE).parquet(target)
         found: dict[str, list[str]] = {}
         path = self._Path(target)
         if self._fs.exists(path):
@@ -151,9 +146,15 @@ class TableStore:
                     found[value] = [f"{folder}/{name}"]
         return folder, found
 
-    def commit(self, changes: Mapping[str, Change], meta: Mapping | None = None) -> int:
-        """Write the changed tables and publish them, with ``meta``, in one commit."""
+    def commit(self, changes: Mapping[str, Change], meta: Mapping | None = None, after: int | None = None) -> int:
+        """Write the changed tables and publish them, with ``meta``, in one commit.
+
+        ``after`` is the version that the changes were computed from; a commit by
+        another writer since then is an error.
+        """
         manifest = self.manifest()
+        if after is not None and manifest["version"] != after:
+            raise RuntimeError(f"another writer has committed to {self.root} since version {after}")
         tables = dict(manifest["tables"])
         for name, change in changes.items():
             schema = change.df.schema.json()
@@ -182,7 +183,7 @@ def slice_value(value) -> str:
 def touched_slices(df: DataFrame, slice_by: Column) -> list[str]:
     """The distinct slice values of ``df``.
 
-    Slices are coarse (months or years), so this list stays small however
+    Slices are coarse (months or weeks), so this list stays small however
     many rows the batch holds.
     """
     rows = df.select(F.coalesce(slice_by.cast("string"), F.lit(_NO_SLICE)).alias("s")).distinct().collect()

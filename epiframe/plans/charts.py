@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions.text import concat_strict
+from epiframe.functions.text import concat_strict, label_two_ways
+from epiframe.operators.reshape import sort_rows, unpivot_long
 
 ENTRIES_LABEL = "Anteile Hospitalisierungen"  # label of the share of admissions
 POPULATION_LABEL = "Anteile Bevölkerung"  # label of the share of population
@@ -93,26 +94,11 @@ def recent_weeks_counterfactual(counterfactual: DataFrame, weeks: int = 12) -> D
 
 def share_comparison(period_overview: DataFrame) -> DataFrame:
     """Each age and status's two shares as labelled long rows, sorted for the bar chart."""
-    long = period_overview.select(
-        "geoRegion",
-        "altersklasse",
-        "vaccination_status",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit(ENTRIES_LABEL).alias("condition"), F.col("rel_entries").alias("measurement")
-                ),
-                F.struct(
-                    F.lit(POPULATION_LABEL).alias("condition"), F.col("rel_pop").alias("measurement")
-                ),
-            )
-        ),
-    )
-    return long.withColumn(
-        "xvar", concat_strict("altersklasse", "condition", sep=": ")
-    ).orderBy(
-        F.col("geoRegion").asc_nulls_last(),
-        F.col("altersklasse").asc_nulls_last(),
-        F.col("condition").asc_nulls_last(),
-        F.col("vaccination_status").asc_nulls_last(),
+    long = unpivot_long(
+        period_overview, ["geoRegion", "altersklasse", "vaccination_status"], ["rel_entries", "rel_pop"],
+        "condition", "measurement",
     )
+    labelled = long.withColumn(
+        "condition", label_two_ways(F.col("condition") == "rel_entries", ENTRIES_LABEL, POPULATION_LABEL)
+    ).withColumn("xvar", concat_strict("altersklasse", "condition", sep=": "))
+    return sort_rows(labelled, "geoRegion", "altersklasse", "condition", "vaccination_status")

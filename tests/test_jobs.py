@@ -4,8 +4,6 @@ import datetime as dt
 import os
 import random
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from epiframe.jobs import reports
@@ -134,13 +132,10 @@ def _arrivals_by_version(spark, data_root, scratch, parts=4):
     return raw, f"{folder}/*/*.parquet"
 
 
-@pytest.mark.parametrize("margin_days", [45, 3])
-def test_trends_stream_rewrites_only_months_it_changes(spark, data_root, scratch, margin_days):
+def test_trends_stream_rewrites_only_months_it_changes(spark, data_root, scratch):
     raw, files = _arrivals_by_version(spark, data_root, scratch)
-    root = f"{scratch}/trends-{margin_days}"
-    trends = streams.tests_stream_trends(
-        spark, files, root, max_files_per_trigger=1, margin_days=margin_days
-    )
+    root = f"{scratch}/trends"
+    trends = streams.tests_stream_trends(spark, files, root, max_files_per_trigger=1)
     assert _same(trends, daily.testing_trends_by_region(current_tests(raw)))
     slices = TableStore(spark, f"{root}/reports").manifest()["tables"]["trends"]["slices"]
     written_by = {p.split("/")[1] for paths in slices.values() for p in paths}
@@ -148,6 +143,47 @@ def test_trends_stream_rewrites_only_months_it_changes(spark, data_root, scratch
     assert len(written_by) > 1
 
 
+def test_a_late_revision_leaves_later_months_alone(spark, scratch):
+    # Region A reports daily, B every tenth day, so that B's frames reach back over several months.
+    start, stamp = dt.date(2021, 1, 1), dt.datetime(2022, 1, 1)
+    days = [("A", start + dt.timedelta(d)) for d in range(360)] + [("B", start + dt.timedelta(10 * d)) for d in range(36)]
+    rows = [(r, "K01", d, 10 + d.day, d.day, 10, 1.0, 100) for r, d in days]
+    first = daily_feed(spark, rows, stamp)
+    late = daily_feed(
+        spark, [("A", "K01", dt.date(2021, 3, 5), 99, 9, 90, 1.0, 100), ("B", "K01", dt.date(2021, 6, 10), 99, 9, 90, 1.0, 100)],
+        stamp + dt.timedelta(1),
+    )
+    files, root = f"{scratch}/arrivals", f"{scratch}/late"
+    first.coalesce(1).write.parquet(f"{files}/part=0")
+    streams.tests_stream_trends(spark, f"{files}/*/*.parquet", root)
+    store = TableStore(spark, f"{root}/reports")
+    before = store.manifest()
+    late.coalesce(1).write.parquet(f"{files}/part=1")
+    trends = streams.tests_stream_trends(spark, f"{files}/*/*.parquet", root)
+    assert _same(trends, daily.testing_trends_by_region(current_tests(first.unionByName(late))))
+    after = store.manifest()
+    old, new = (m["tables"]["trends"]["slices"] for m in (before, after))
+    assert {m for m in new if new[m] != old[m]} == {"2021-03", *(f"2021-{m:02d}" for m in range(6, 11))}
+    assert {k: type(v) for k, v in after["meta"].items()} == {k: type(v) for k, v in before["meta"].items()} == {"trends:epoch": int}
+
+
+def test_streams_over_an_empty_folder_give_empty_tables(spark, scratch):
+    os.makedirs(f"{scratch}/none")
+    for job in (streams.tests_stream_current, streams.tests_stream_trends, streams.canton_stream_daily, streams.hosp_stream_overview):
+        assert job(spark, f"{scratch}/none", f"{scratch}/{job.__name__}").count() == 0
+
+
+def test_a_refresh_keeps_the_files_of_other_weeks(spark, data_root, scratch):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "hosp_weekly")
+    feeds, out = TableStore(spark, f"{scratch}/feeds"), TableStore(spark, f"{scratch}/reports")
+    merge_batch(feeds, HOSP_FEED, raw, "all")
+    reports.refresh_overview(feeds, out, raw, "all")
+    before = out.manifest()["tables"]["cohort_overview"]["slices"]
+    reports.refresh_overview(feeds, out, raw.where("date = 202140"), "one")
+    after = out.manifest()["tables"]["cohort_overview"]["slices"]
+    assert {w for w in after if after[w] != before[w]} == {"202140"}
+
+
 def test_overview_stream(spark, data_root, scratch):
     raw, folder = _split_feed(spark, data_root, scratch, "hosp_weekly", parts=3)
     overview = streams.hosp_stream_overview(spark, f"{folder}/*/*.parquet", f"{scratch}/o", max_files_per_trigger=1)
