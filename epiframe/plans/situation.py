@@ -55,10 +55,6 @@ def weekly_situation(tests: DataFrame, hosp: DataFrame, deaths: DataFrame) -> Da
     return drop_checked(report, ["tests_known", "positives_known"])
 
 
-#: Numbers of weeks whose mean admissions are tried as a forecast.
-SPANS = (1, 2, 3, 4, 6, 8)
-
-
 def _monday(week: Column) -> Column:
     """The Monday of a YYYYWW week as days since 1970; NULL if that ISO year has no such week."""
     fourth = F.make_date((week / 100).cast("int"), F.lit(1), F.lit(4))
@@ -66,57 +62,35 @@ def _monday(week: Column) -> Column:
     return F.when(iso_week_key(monday) == week, F.unix_date(monday))
 
 
-def admission_forecast(situation: DataFrame, horizons: int = 4) -> DataFrame:
+def admission_forecast(situation: DataFrame, horizons: int = 4, damping: float = 0.7) -> DataFrame:
     """Admissions expected one to four weeks after every past week with a count, beside what came.
 
-    A forecast is the mean of the region's latest weeks. How many weeks, from 1 to 8,
-    is learned anew for each origin and horizon: the number whose earlier forecasts,
-    over all regions and with targets no later than the origin, missed by least.
-    Nothing later than the origin enters. The learning table has one row per week,
-    horizon and number of weeks, however many regions there are.
+    A damped trend: the origin's count carried on at the region's recent weekly growth
+    (the last two weeks against the two before, at most doubled or halved), of which each
+    further week keeps the share ``damping`` of the week before. Without counts to measure
+    growth by, the count stays as it is. Nothing later than the origin enters. Rows whose
+    date is no ISO week are left out.
+
+    One window per region; a region has one row per week.
     """
-    known = (
-        situation.where("admissions is not null")
-        .select("geoRegion", F.col("date").alias("origin"), _monday(F.col("date")).alias("_day"), "admissions")
-        .where("_day is not null")
-    )
     region = Window.partitionBy("geoRegion").orderBy("_day")
-    tried = known.withColumn(
-        "_tried",
-        F.array(*[
-            F.struct(F.lit(n).alias("span"), F.avg("admissions").over(region.rangeBetween(-7 * (n - 1), 0)).alias("value"))
-            for n in SPANS
-        ]),
-    )
+    latest, before = (F.avg("admissions").over(region.rangeBetween(*days)) for days in ((-7, 0), (-21, -14)))
+    two_weeks = F.least(F.greatest(F.try_divide(latest, before), F.lit(0.5)), F.lit(2.0))
     ahead = F.array(*[
         F.struct(
             F.lit(h).alias("horizon"),
+            F.lit(sum(damping**k for k in range(1, h + 1))).alias("_weeks"),
             F.max("admissions").over(region.rangeBetween(7 * h, 7 * h)).alias("actual"),
         )
         for h in range(1, horizons + 1)
     ])
-    rows = tried.withColumn("_ahead", ahead).select("*", F.inline("_ahead")).drop("_ahead")
-    misses = (
-        rows.where("actual is not null")
-        .select("horizon", (F.col("_day") + 7 * F.col("horizon")).alias("_day"), "actual", F.inline("_tried"))
-        .groupBy("horizon", "span", "_day")
-        .agg(F.sum(F.abs(F.col("value") - F.col("actual"))).alias("_miss"))
-    )
-    # A week without a target of its own still uses the misses before it.
-    weeks = known.select("_day").distinct()
-    grid = weeks.select("_day", F.explode(F.sequence(F.lit(1), F.lit(horizons))).alias("horizon")).select(
-        "*", F.explode(F.array(*[F.lit(n) for n in SPANS])).alias("span")
-    )
-    past = Window.partitionBy("horizon", "span").orderBy("_day")
-    best = (
-        grid.join(misses, ["_day", "horizon", "span"], "left")
-        .withColumn("_so_far", F.coalesce(F.sum("_miss").over(past), F.lit(0.0)))
-        .groupBy("_day", "horizon")
-        .agg(F.min(F.struct(F.round("_so_far", 6), "span"))["span"].alias("span"))
+    known = situation.where("admissions is not null").withColumn("_day", _monday(F.col("date"))).where("_day is not null")
+    grown = known.select(
+        "geoRegion", F.col("date").alias("origin"), "_day", "admissions",
+        F.when(before > 0, F.sqrt(two_weeks)).otherwise(1.0).alias("_growth"), ahead.alias("_ahead"),
     )
-    chosen = F.filter("_tried", lambda t: t["span"] == F.col("span"))[0]["value"]
-    return rows.join(best, ["_day", "horizon"]).select(
+    return grown.select("*", F.inline("_ahead")).select(
         "geoRegion", "origin", "horizon",
         iso_week_key(F.date_from_unix_date((F.col("_day") + 7 * F.col("horizon")).cast("int"))).alias("target"),
-        chosen.alias("forecast"), "actual",
+        (F.col("admissions") * F.pow("_growth", "_weeks")).alias("forecast"), "actual",
     )
