@@ -1,4 +1,10 @@
-"""From raw documents to token ids: the stages that turn a crawled corpus into training data."""
+"""From raw documents to token ids: the stages that turn a crawled corpus into training data.
+
+A ``doc_id`` names a document: rows that repeat one stay or go together, and rows
+without one are never turned down. Texts that are NULL or have no letters go in the
+first stage. Columns beyond those that a stage needs pass through it unchanged, up to
+the last one, and an empty table gives an empty result.
+"""
 
 from __future__ import annotations
 

@@ -65,7 +65,8 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def fit_text_model(docs: DataFrame, label: str = "lang", rows: int = FITTED) -> TextModel:
     """Fit on at most ``rows`` labelled documents, picked by a hash of ``doc_id``.
 
-    Rows without label or text are passed over. Without labelled rows, an error is raised.
+    Rows without label or text are passed over. Without labelled rows, the model
+    knows one language only, ``und`` (undetermined), which any text may be in.
     """
     picked = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     counts: dict[str, np.ndarray] = {}
@@ -75,7 +76,7 @@ def fit_text_model(docs: DataFrame, label: str = "lang", rows: int = FITTED) ->
         counts.setdefault(language, np.zeros(_BUCKETS))
         counts[language] += np.bincount(codes, minlength=_BUCKETS)
     if not counts:
-        raise ValueError("no labelled documents to fit on")
+        counts["und"] = np.zeros(_BUCKETS)
     languages = sorted(counts)
     shares = np.array([(counts[one] + 0.02) / (counts[one].sum() + 0.02 * _BUCKETS) for one in languages])
     table = np.log(shares)

@@ -52,8 +52,8 @@ def with_shards(docs: DataFrame, key: Column, shards: list[str], slots: int = SL
     )
     names = F.split(F.lit("\n".join(shards)), "\n")
     table = table.select("_slot", F.element_at(names, F.col("_owner").cast("int") + 1).alias("shard"))
-    placed = docs.drop("shard").withColumn("_slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int"))
-    return placed.join(F.broadcast(table), "_slot").drop("_slot")
+    slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+    return docs.drop("shard").join(F.broadcast(table), slot == table["_slot"]).drop(table["_slot"])
 
 
 def write_shards(docs: DataFrame, folder: str, key: Column, shards: list[str]) -> None:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from epiframe.llm import byte_pairs, languages, line_rules, mixing, near_duplicates, preferences, repeated_passages, sharding, token_files, vectors
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, node int, size int"
@@ -42,8 +43,9 @@ def _shingles(text, size):
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
-    sets, group = {k: _shingles(text, 3) for k, text in texts}, {k: k for k, _ in texts}
+def _groups(texts, words, percent):
+    """Each text's shingles, and the smallest id that it reaches by links, from all pairs."""
+    sets, group = {k: _shingles(text, words) for k, text in texts}, {k: k for k, _ in texts}
 
     def root(k):
         while group[k] != k:
@@ -52,11 +54,16 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
 
     for a in sets:
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 high, low = sorted((root(a), root(b)), reverse=True)
                 group[high] = low
+    return sets, {k: root(k) for k in sets}
+
+
+def test_near_duplicates_equal_all_pairs(spark, texts):
+    sets, root = _groups(texts, 3, 85)
     found = near_duplicates.near_duplicates(_docs(spark, texts), words=3, percent=85, node_size=8).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {k: (len(sets[k]), root(k), root(k) == k) for k in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {k: (len(sets[k]), root[k], root[k] == k) for k in sets}
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
@@ -114,9 +121,10 @@ def test_shards_are_even_and_stable(spark):
     before, after = sharding.slot_owners(names), sharding.slot_owners(names[:-1])
     assert max(Counter(before).values()) - min(Counter(before).values()) <= 1
     assert sum(a != b for a, b in zip(before, after) if a != 9) < 0.1 * len(before)
-    docs = _docs(spark, [(1, "a"), (1, "a"), (None, None)])
+    docs = _docs(spark, [(1, "a"), (1, "a"), (None, None)]).withColumn("_slot", F.lit("own")).withColumn("shard", F.lit("old"))
     placed = sharding.with_shards(docs, F.col("doc_id"), names).collect()
-    assert len(placed) == 3 and len({r.shard for r in placed if r.doc_id == 1}) == 1
+    assert len(placed) == 3 and {r["_slot"] for r in placed} == {"own"} and {r.shard for r in placed} <= set(names)
+    assert len({r.shard for r in placed if r.doc_id == 1}) == 1
 
 
 def test_frequent_lines_stay_in_the_first_document_only(spark):
@@ -157,6 +165,28 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_root):
     assert {r.doc_id: r.kept for r in odd} == {1: False, 2: False, 3: True}
 
 
+def test_without_labels_any_text_is_undetermined_and_kept(spark):
+    docs = _docs(spark, [(1, "some words"), (2, "12 34"), (3, None)])
+    found = languages.identify_languages(docs, languages.fit_text_model(docs)).collect()
+    assert {r.doc_id: (r.lang, r.kept) for r in found} == {1: ("und", True), 2: (None, False), 3: (None, False)}
+
+
+def test_pipeline_keeps_one_of_each_group_and_passes_columns_on(spark, texts):
+    docs = _docs(spark, [*texts, texts[3], (None, "a text without an id")])
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, "")
+        assert left.columns == docs.columns, name
+    _, root = _groups(texts, 5, 80)
+    # The mix of a single source takes every document once. Texts that are NULL or have no letters went first.
+    firsts = Counter(k for k, text in texts if root[k] == k and (text or "").strip())
+    repeated = Counter([3] if root[3] == 3 else [])
+    ids = Counter(r.doc_id for r in left.collect())
+    assert ids == firsts + repeated + Counter([None])
+    last = corpus_pipeline.STAGES[-1][1](spark, left, "")
+    assert last.where("exact").count() == sum(ids.values())
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 16)
     random_ = np.random.default_rng(2)
@@ -178,4 +208,7 @@ def test_empty_tables(spark, scratch):
     token_files.write_token_files(docs, f"{scratch}/none")
     empty = [near_duplicates.near_duplicates(docs), repeated_passages.removal_digests(docs), repeated_passages.without_repeats(docs), mixing.mixed_documents(docs), line_rules.quality_verdicts(docs), byte_pairs.token_digests(docs), token_files.read_token_files(spark, f"{scratch}/none")]
     empty.append(vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")))
+    empty.append(sharding.with_shards(docs, F.col("doc_id"), ["a", "b"]))
+    empty.append(preferences.preference_turns(spark.createDataFrame([], "pair_id long, chosen boolean, turn long, role string, text string")))
+    empty += [stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES]
     assert [one.count() for one in empty] == [0] * len(empty)
