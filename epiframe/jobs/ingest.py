@@ -146,7 +146,7 @@ def read_quarantine(store: TableStore, spec: FeedSpec) -> DataFrame:
     )
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
+def input_fingerprint(spark: SparkSession, path: str | list[str]) -> str:
     """Identity of the files under ``path`` (names, sizes, modification times).
 
     The binary file source reads only their metadata here, never their content,

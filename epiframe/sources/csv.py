@@ -51,15 +51,17 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
 
 def read_feed_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType,
     missing: Sequence[str] = MISSING,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Read headed CSV files under ``path``; one row per record, columns by header name.
 
     The first line of each file is its header. Columns that the schema does not
     name are ignored, and named ones that a file lacks are NULL in its records. A
-    file whose header has none of the names raises an error.
+    file whose header has none of the names raises an error. With ``file_column``,
+    a last column of that name holds the path of the record's file.
     """
     names = [f.name for f in schema.fields]
     lines = (
@@ -86,4 +88,5 @@ def read_feed_csv(
         raw = F.when(position > 0, F.get(F.col("_fields"), position - 1))
         raw = F.when(~raw.isin(*missing), raw)
         values[field.name] = _typed(raw, field.dataType).alias(field.name)
-    return data.select(*[values[n] for n in names])
+    files = [F.col("_file").alias(file_column)] if file_column else []
+    return data.select(*[values[n] for n in names], *files)
