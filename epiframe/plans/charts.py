@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions.text import concat_strict, label_two_ways
+from epiframe.operators.columns import select_name_range
 from epiframe.operators.reshape import sort_rows, unpivot_long
 
 ENTRIES_LABEL = "Anteile Hospitalisierungen"  # label of the share of admissions
@@ -94,9 +95,9 @@ def recent_weeks_counterfactual(counterfactual: DataFrame, weeks: int = 12) -> D
 
 def share_comparison(period_overview: DataFrame) -> DataFrame:
     """Each age and status's two shares as labelled long rows, sorted for the bar chart."""
+    shares = select_name_range(period_overview, "rel_pop", "rel_entries").columns
     long = unpivot_long(
-        period_overview, ["geoRegion", "altersklasse", "vaccination_status"], ["rel_entries", "rel_pop"],
-        "condition", "measurement",
+        period_overview, ["geoRegion", "altersklasse", "vaccination_status"], shares, "condition", "measurement"
     )
     labelled = long.withColumn(
         "condition", label_two_ways(F.col("condition") == "rel_entries", ENTRIES_LABEL, POPULATION_LABEL)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.calendar import iso_week_monday, split_week_key
 from epiframe.functions.numeric import ieee_divide, round_half_even, strict_sum
+from epiframe.operators.reshape import pivot_wide
 
 VACCINATED = "fully_vaccinated"
 UNVACCINATED = "not_vaccinated"
@@ -230,14 +231,11 @@ def period_shares_by_year(overview: DataFrame) -> DataFrame:
 
 def period_factor_ratio(shares: DataFrame) -> DataFrame:
     """Per age, the unvaccinated factor over the vaccinated one (unrounded)."""
-    return (
-        shares.groupBy("geoRegion", "altersklasse")
-        .agg(
-            F.max(_of(VACCINATED, "factor")).alias("factor_vac"),
-            F.max(_of(UNVACCINATED, "factor")).alias("factor_unvac"),
-        )
-        .withColumn("factor_rel", ieee_divide("factor_unvac", "factor_vac"))
+    factors = pivot_wide(
+        shares, ["geoRegion", "altersklasse"], "vaccination_status", "factor",
+        [VACCINATED, UNVACCINATED], ["factor_vac", "factor_unvac"],
     )
+    return factors.withColumn("factor_rel", ieee_divide("factor_unvac", "factor_vac"))
 
 
 def period_overview(shares: DataFrame) -> DataFrame:
