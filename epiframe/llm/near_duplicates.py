@@ -17,8 +17,10 @@ from epiframe.llm.wording import shingle_sets
 
 #: Minwise tokens kept per document; trees branch on them and small nodes compare them.
 TOKENS = 128
-#: Levels after which a node whose documents share nearly all minwise tokens is cut by hash.
+#: Levels after which all pairs of a node that tokens cannot part are compared, in blocks.
 DEEPEST = 12
+#: Least chance that two sets just at the threshold are compared.
+RECALL = 0.99
 
 
 def _sketches(words: int):
@@ -53,34 +55,156 @@ def _token(index: Column) -> Column:
     return F.substring("tokens", index * 4 + 1, F.lit(4))
 
 
-def _small_nodes(sets: DataFrame, trees: int, node_size: int) -> DataFrame:
-    """Branch all sets through ``trees`` random trees until no node has over ``node_size`` of them.
+def _codes() -> Column:
+    """One byte of each minwise token."""
+    return F.concat(*(F.substring("tokens", 4 * k + 1, 1) for k in range(TOKENS)))
+
+
+def _common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent code at each position of a node, and its share of the node in 255ths."""
+    for node in runs(batches, "node"):
+        codes = np.frombuffer(b"".join(node.column("codes").to_pylist()), np.uint8).reshape(-1, TOKENS)
+        counts = np.array([np.bincount(column, minlength=256) for column in codes.T])
+        shares = (255 * counts.max(axis=1) // len(codes)).astype(np.uint8)
+        common = [counts.argmax(axis=1).astype(np.uint8).tobytes()], [shares.tobytes()]
+        yield pa.RecordBatch.from_arrays([node.column("node").combine_chunks()[:1], *(pa.array(one, pa.binary()) for one in common)], ["node", "common", "shares"])
+
+
+def _agreement(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a set's codes agree with those of its node, on average."""
+    for batch in batches:
+        codes, common, shares = (
+            np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(-1, TOKENS) for name in ("codes", "common", "shares")
+        )
+        means = ((codes == common) * shares.astype(np.float64)).mean(axis=1) / 255
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("rep"), pa.array(means)], ["node", "rep", "agreement"])
+
+
+def _centres(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The set of each large node that agrees most with it, if that is about as much as the threshold asks: ``node``, ``centre``."""
+    near = threshold - math.sqrt(threshold * (1 - threshold) / TOKENS)
+    coded = stored(members.join(sets.select("rep", _codes().alias("codes")), "rep").select("node", "rep", "size", "codes"), "coded")
+    sample = coded.where(F.pmod(F.xxhash64("rep", "node"), F.col("size")) < 64).select("node", "codes")
+    common = sample.repartition("node").sortWithinPartitions("node").mapInArrow(_common, "node long, common binary, shares binary")
+    rated = coded.join(stored(common, "common"), "node").select("node", "rep", "codes", "common", "shares")
+    rated = rated.mapInArrow(_agreement, "node long, rep long, agreement double").where(F.col("agreement") >= near)
+    return rated.groupBy("node").agg(F.max(F.struct("agreement", "rep"))["rep"].alias("centre"))
+
+
+def _around(members: DataFrame, centres: DataFrame, node_size: int) -> DataFrame:
+    """Cells that bring each centre together with all members of its nodes, in blocks."""
+    pairs = stored(members.join(centres, "node").where("rep != centre").select("centre", "rep").distinct(), "pairs")
+    blocks = pairs.groupBy("centre").agg(F.ceil(F.count("*") / (node_size - 1)).alias("blocks"))
+    cell = lambda block: F.xxhash64("centre", block.cast("long")).alias("cell")
+    others = pairs.join(blocks, "centre").select(cell(F.pmod(F.xxhash64("rep"), F.col("blocks"))), "rep")
+    own = blocks.select("centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    return others.union(own.select(cell(F.col("block")), "centre"))
+
+
+def _block_pairs(members: DataFrame, node_size: int) -> DataFrame:
+    """Nodes that bring each two members of a large node together, block by block."""
+    blocks = F.ceil(2 * F.col("size") / node_size)
+    dealt = members.select("node", "rep", F.pmod(F.xxhash64("rep"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    return dealt.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "rep")
+
+
+def _links(documents: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links ``a``, ``b`` that full sets confirm within cells."""
+    return (
+        documents.join(stored(cells, "cells").hint("merge"), "rep")
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(_confirmed(words, percent), "a long, b long")
+    )
+
+
+def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int, trees: int, node_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Branch the sets through random trees until no node has over ``node_size`` of them that may still need a link.
 
     A node splits by two of the minwise tokens, the same ones for all its sets.
-    Returns ``node`` and ``rep``.
+    Before that, the set most like the whole node is compared with all of it; a
+    node whose sets are tied by then is finished, but for a few that are compared with all. A set that took ``d`` splits
+    has met a partner at the threshold ``t`` with chance ``t ** 2d`` in that tree.
+    Sets go through more trees until those chances add up to ``RECALL``.
+
+    Returns the small nodes (``node``, ``rep``) and the links found on the way, if any.
+    """
+    threshold = percent / 100
+    missed = [math.log1p(-min(threshold ** (2 * depth), 1 - 1e-9)) for depth in range(1, DEEPEST + 1)]
+    trees = max(trees, math.ceil(math.log(1 - RECALL) / missed[0]))
+    small = links = tied = texts = used = None
+    waiting, begin = sets.select("rep", "tokens", F.lit(0.0).alias("missed")), 0
+    while True:
+        roots = []
+        for tree in range(begin, begin + trees):
+            first = 2 * tree % TOKENS
+            second = (first + 1 + 2 * tree // TOKENS) % TOKENS
+            roots.append(F.xxhash64(F.lit(tree), _token(F.lit(first)), _token(F.lit(second))))
+        members, split = waiting.select("rep", F.explode(F.array(*roots)).alias("node")), None
+        for level in range(DEEPEST):
+            sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+            members = stored(members.join(sizes, "node"), "nodes")
+            done = members.where(F.col("size") <= node_size).select("node", "rep")
+            small = done if small is None else small.union(done)
+            members = members.where(F.col("size") > node_size)
+            if members.isEmpty():
+                break
+            if texts is None:
+                texts = stored(documents.join(members.select("rep").distinct(), "rep", "left_semi"), "crowded")
+            members, beside = _open_nodes(members, tied, node_size)
+            if beside is not None:
+                small = small.union(beside)
+                if members.isEmpty():
+                    break
+            centres = _centres(members, sets, threshold)
+            centres = stored(centres if used is None else centres.join(used, "centre", "left_anti"), "centres")
+            if not centres.isEmpty():
+                now = centres.select("centre").distinct()
+                used = now if used is None else used.union(now)
+                found = stored(_links(texts, _around(members, centres, node_size), words, percent), "links")
+                links = found if links is None else links.union(found)
+                tied = stored(connected(links), "tied")
+                members, beside = _open_nodes(members, tied, node_size)
+                small = small.union(beside)
+                if members.isEmpty():
+                    break
+            if level == DEEPEST - 1:
+                small = small.union(_block_pairs(members, node_size))
+                break
+            deeper = members.select("rep", F.lit(missed[level + 1] - missed[level]).alias("missed"))
+            split = deeper if split is None else split.union(deeper)
+            first, second = (F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in (1, 2))
+            branch = F.xxhash64("node", _token(first), _token(second))
+            members = members.join(sets, "rep").select("rep", branch.alias("node")).distinct()
+        if split is None:
+            return small, links
+        more = split.groupBy("rep").agg(F.sum("missed").alias("more"))
+        total = F.col("missed") + trees * missed[0] + F.col("more")
+        waiting = stored(waiting.join(more, "rep").withColumn("missed", total).where(F.col("missed") > math.log(1 - RECALL)).drop("more"), "waiting")
+        if waiting.isEmpty():
+            return small, links
+        begin += trees
+
+
+def _open_nodes(members: DataFrame, tied: DataFrame | None, node_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Part large nodes by what known links leave to do.
+
+    Returns the members of nodes to go on with and, for nodes that are tied together
+    but for a few sets, small nodes that bring each of those few together with all.
+    Nodes that are tied as a whole are in neither.
     """
-    roots = [F.xxhash64(F.lit(tree), _token(F.lit(2 * tree % TOKENS)), _token(F.lit((2 * tree + 1) % TOKENS))) for tree in range(trees)]
-    members = sets.select("rep", F.explode(F.array(*roots)).alias("node"))
-    small = None
-    for level in range(DEEPEST):
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        members = stored(members.join(sizes, "node"), "nodes")
-        done = members.where(F.col("size") <= node_size).select("node", "rep")
-        small = done if small is None else small.union(done)
-        members = members.where(F.col("size") > node_size)
-        if members.isEmpty():
-            return small
-        if level == DEEPEST - 1:
-            break
-        first, second = (F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in (1, 2))
-        branch = F.xxhash64("node", _token(first), _token(second))
-        members = members.join(sets, "rep").select("rep", branch.alias("node"))
-    # Sets that agree in nearly all tokens: cut by hash, the smallest one joining every piece.
-    pieces = F.ceil(F.col("size") / (node_size - 1))
-    first = members.groupBy("node").agg(F.min("rep").alias("rep"), F.max("size").alias("size"))
-    cut = members.select(F.xxhash64("node", F.pmod(F.xxhash64("rep"), pieces)).alias("node"), "rep")
-    joined = first.select("node", "rep", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
-    return small.union(cut).union(joined.select(F.xxhash64("node", F.col("piece").cast("long")), "rep")).distinct()
+    if tied is None:
+        return members, None
+    half = node_size // 2
+    named = members.join(tied, members.rep == tied.id, "left").select("node", "rep", "size", F.coalesce("component", "rep").alias("component"))
+    counts = named.groupBy("node", "component").agg(F.count("*").alias("count"))
+    main = counts.groupBy("node").agg(F.max(F.struct("count", "component")).alias("main"))
+    known = named.join(main, "node").withColumn("rest", F.col("size") - F.col("main.count")).where("rest > 0")
+    known = stored(known.select("node", "rep", "size", "rest", (F.col("component") == F.col("main.component")).alias("inside")), "known")
+    blocks = F.ceil(F.col("size") / half)
+    own = F.array(F.pmod(F.xxhash64("rep"), blocks))
+    dealt = known.where(F.col("rest") <= half).select("node", "rep", F.explode(F.when(F.col("inside"), own).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))).alias("block"))
+    return known.where(F.col("rest") > half).select("node", "rep", "size"), dealt.select(F.xxhash64("node", "block").alias("node"), "rep")
 
 
 def _groups(linked: np.ndarray) -> list[np.ndarray]:
@@ -165,9 +289,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
     """Link documents whose word-shingle sets overlap by ``percent`` of their union, and name each group.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Documents
-    with equal sets count as one while ``trees`` random trees bring similar sets
-    together in nodes of at most ``node_size``, whose members are compared
-    exhaustively. A link holds only if the full sets confirm it.
+    with equal sets count as one while ``trees`` random trees, and more for sets in
+    crowded nodes, bring similar sets together in nodes of at most ``node_size``,
+    whose members are compared exhaustively. Two sets just at ``percent`` are
+    compared with a chance of ``RECALL`` at least. A link holds only if the full
+    sets confirm it.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest id that links reach, the own one included) and ``kept`` (whether
@@ -186,23 +312,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
         .select("set_key", F.col("one.doc_id").alias("rep"), "one.tokens"),
         "sets",
     )
-    codes = F.concat(*(F.substring("tokens", 4 * k + 1, 1) for k in range(TOKENS)))
+    texts = documents.withColumnRenamed("doc_id", "rep")
+    nodes, links = _small_nodes(sets, texts, words, percent, trees, node_size)
     likely = (
-        _small_nodes(sets, trees, node_size)
-        .join(sets.select("rep", codes.alias("codes")), "rep")
+        nodes.join(sets.select("rep", _codes().alias("codes")), "rep")
         .repartition("node")
         .sortWithinPartitions("node")
         .mapInArrow(_likely_cells(percent / 100), "cell long, rep long")
         .distinct()
     )
-    links = (
-        documents.withColumnRenamed("doc_id", "rep")
-        .join(stored(likely, "cells").hint("merge"), "rep")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(_confirmed(words, percent), "a long, b long")
-    )
-    groups = connected(links)
+    confirmed = _links(texts, likely, words, percent)
+    groups = connected(confirmed if links is None else confirmed.union(links))
     named = sets.join(groups, sets.rep == groups.id, "left").select("set_key", F.coalesce("component", "rep").alias("component_id"))
     return (
         sketches.drop("tokens")

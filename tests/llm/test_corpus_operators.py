@@ -66,6 +66,15 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {k: (len(sets[k]), root[k], root[k] == k) for k in sets}
 
 
+def test_copies_that_resemble_only_their_original_are_linked(spark):
+    pick = random.Random(5)
+    original = [f"w{k}" for k in range(120)]
+    copies = [[f"new{k}-{at}" if at in places else word for at, word in enumerate(original)] for k in range(400) for places in [pick.sample(range(5, 115, 5), 3)]]
+    texts = [(k, " ".join(text)) for k, text in enumerate([*copies, original])]
+    found = near_duplicates.near_duplicates(_docs(spark, texts), words=3, percent=85, node_size=16).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize("together", [2, 5000])
 def test_repeats_equal_brute_force(spark, texts, keep_first, together, monkeypatch):
