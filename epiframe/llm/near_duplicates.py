@@ -19,7 +19,7 @@ from epiframe.llm.wording import shingle_sets
 TOKENS = 128
 #: Levels after which all pairs of a node that tokens cannot part are compared, in blocks.
 DEEPEST = 12
-#: Least chance that two sets just at the threshold are compared.
+#: Chance aimed at, by an estimate, that two sets just at the threshold are compared.
 RECALL = 0.99
 
 
@@ -291,9 +291,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Documents
     with equal sets count as one while ``trees`` random trees, and more for sets in
     crowded nodes, bring similar sets together in nodes of at most ``node_size``,
-    whose members are compared exhaustively. Two sets just at ``percent`` are
-    compared with a chance of ``RECALL`` at least. A link holds only if the full
-    sets confirm it.
+    whose members are compared exhaustively. The number of trees
+    follows an estimate of the chance to miss a pair; the share found among texts of
+    one template can be lower than ``RECALL``. A link holds only if the full sets
+    confirm it.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest id that links reach, the own one included) and ``kept`` (whether
