@@ -12,14 +12,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.llm.tables import slices, stored
 from epiframe.llm.wording import text_bytes
 
-#: Labelled documents that a text model is fitted on, at most.
-FITTED = 4_000
+#: Labelled documents of each language that a text model is fitted on, at most.
+FITTED = 1_000
 _BUCKETS = 1 << 16
 #: Three-byte runs of a text count as this many independent ones at most: neighbours depend on each other.
 _EVIDENCE = 60.0
@@ -63,15 +63,20 @@ def _runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def fit_text_model(docs: DataFrame, label: str = "lang", rows: int = FITTED) -> TextModel:
-    """Fit on at most ``rows`` labelled documents, picked by a hash of ``doc_id``.
+    """Fit on at most ``rows`` different documents of each label, picked by hash, so that rare languages are known too.
 
     Rows without label or text are passed over. Without labelled rows, the model
     knows one language only, ``und`` (undetermined), which any text may be in.
     """
-    picked = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    labelled = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select(F.col(label).alias("label"), F.xxhash64("doc_id", "text").alias("mark"), "text")
+    marks = labelled.select("label", "mark").distinct()
+    sizes = marks.groupBy("label").agg(F.count("*").alias("size"))
+    # About twice the rows asked for are ranked, so that no task ranks a whole frequent language.
+    few = marks.join(sizes, "label").where(F.pmod(F.xxhash64("mark"), F.col("size")) < 2 * rows + 100)
+    picked = few.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("mark"))).where(F.col("rank") <= rows)
+    sample = labelled.join(F.broadcast(picked.select("label", "mark")), ["label", "mark"]).dropDuplicates(["label", "mark"]).select("label", "text")
     counts: dict[str, np.ndarray] = {}
-    sample = docs.where(F.col(label).isNotNull()).join(F.broadcast(picked.distinct()), "doc_id").select(label, "text")
-    for language, text in sample.limit(rows).toLocalIterator():
+    for language, text in sample.toLocalIterator():
         codes, _ = _runs(*text_bytes(pa.array([text], pa.string())))
         counts.setdefault(language, np.zeros(_BUCKETS))
         counts[language] += np.bincount(codes, minlength=_BUCKETS)

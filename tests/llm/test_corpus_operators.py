@@ -174,6 +174,12 @@ def test_languages_are_told_apart_on_held_out_documents(spark, data_root):
     assert {r.doc_id: r.kept for r in odd} == {1: False, 2: False, 3: True}
 
 
+def test_a_rare_language_is_in_the_model(spark):
+    docs = _docs(spark, [(k, f"some words {k}") for k in range(300)] + [(300, "μερικές λέξεις")])
+    model = languages.fit_text_model(docs.withColumn("lang", F.when(F.col("doc_id") == 300, "el").otherwise("en")), rows=10)
+    assert model.languages == ["el", "en"]
+
+
 def test_without_labels_any_text_is_undetermined_and_kept(spark):
     docs = _docs(spark, [(1, "some words"), (2, "12 34"), (3, None)])
     found = languages.identify_languages(docs, languages.fit_text_model(docs)).collect()
