@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import slices
+from epiframe.llm.tables import slices, small_batches
 
 #: How byte-level vocabularies cut text into words before any merge.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words whose ids a task remembers.
-WORDS_KEPT = 400_000
+#: Distinct words whose ids a Python process remembers.
+WORDS_KEPT = 150_000
+#: Arcs that a Python process remembers.
+ARCS_KEPT = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -62,7 +64,7 @@ class TokenAutomaton:
         """Whether the state after ``last`` has an arc ``token``."""
         arc = (last, token)
         if (found := self._arcs.get(arc)) is None:
-            if len(self._arcs) > 2_000_000:
+            if len(self._arcs) >= ARCS_KEPT:
                 self._arcs.clear()
             found = self._arcs[arc] = self._open(last, token)
         return found
@@ -179,6 +181,7 @@ def with_token_ids(docs: DataFrame, path: str | None = None) -> DataFrame:
     count as empty and have no ids. One row per input row, repeated rows included.
     """
     path = path or default_vocabulary()
+    small_batches(docs.sparkSession)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = coder(path)
@@ -204,6 +207,7 @@ def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     decoded text in UTF-8. Rows and NULLs are treated as by :func:`with_token_ids`.
     """
     path = path or default_vocabulary()
+    small_batches(docs.sparkSession)
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = coder(path)

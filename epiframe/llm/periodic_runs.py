@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import slices
+from epiframe.llm.tables import slices, small_batches
 from epiframe.llm.wording import mixed
 
 #: Periods up to this one less are found by direct comparison; scales above it double. A power of two.
@@ -204,6 +204,7 @@ def without_periodic_runs(docs: DataFrame, least: int = 12) -> DataFrame:
                 left = pa.array(map(_collapsed, texts, runs), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(runs, kind), left], ["doc_id", "runs", "text"])
 
+    small_batches(docs.sparkSession)
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     found = found.mapInArrow(collapse, "doc_id long, runs array<struct<start:long,length:long,period:long>>, text binary")
     return found.withColumn("text", F.col("text").cast("string"))

@@ -7,12 +7,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.session import scratch_folder
 
 #: Text bytes that a task turns into arrays at once.
 SLICE_BYTES = 2_000_000
+#: Rows of an Arrow batch, at most. Spark's default of 10,000 is meant for narrow rows, not for texts.
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, so that a task's memory does not grow with ten thousand texts at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -20,6 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The result has no lineage: losing an executor never repeats the work before it.
     """
+    small_batches(df.sparkSession)
     folder = scratch_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
