@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.current import as_of, current_capacity, current_tests, current_weekly
-from epiframe.plans import capacity, charts, checks, cohorts, daily, effects
+from epiframe.plans import capacity, charts, checks, cohorts, daily, effects, outcomes, positivity
 from epiframe.sources import portal
 from epiframe.sources.feeds import read_table
 
@@ -331,3 +331,25 @@ def vaccine_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
 def epidemic_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's epidemic waves: when they began, peaked and ended, and their positive tests."""
     return effects.epidemic_waves(_tests(spark, folder))
+
+
+# ---- admissions and deaths beside the tests ------------------------------------
+
+def admissions_with_known_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published weekly admission total beside the test counts known at that moment."""
+    return outcomes.admissions_with_known_tests(read_table(spark, folder, "hosp_weekly"), read_table(spark, folder, "tests_daily"))
+
+
+def wave_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions and deaths of each region's epidemic waves."""
+    return outcomes.wave_report(epidemic_waves(spark, folder), current_hosp_weekly(spark, folder), current_death_weekly(spark, folder))
+
+
+def positivity_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady test positivity per region."""
+    return positivity.positivity_change_points(weekly_tests_by_region(spark, folder))
+
+
+def reproduction_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people each infected person infects, per region and day."""
+    return positivity.reproduction_numbers(_tests(spark, folder))

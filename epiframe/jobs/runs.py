@@ -26,7 +26,8 @@ from epiframe.jobs.ingest import (
     ingest_feed,
 )
 from epiframe.jobs.store import Change, TableStore
-from epiframe.plans import daily, situation
+from epiframe.operators.current import current_tests, current_weekly
+from epiframe.plans import daily, outcomes, positivity, situation
 from epiframe.session import scratch_folder
 from epiframe.sources.feeds import read_table
 from epiframe.streaming import feeds as streams
@@ -140,3 +141,23 @@ def weekly_situation_report(spark: SparkSession, folder: str, root: str | None =
 def admission_forecast(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Forecast admissions from the written weekly situation."""
     return situation.admission_forecast(weekly_situation_report(spark, folder, root))
+
+
+def outcome_lags(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """By how many weeks admissions and deaths trail the positive tests, from the written weekly situation."""
+    return outcomes.outcome_lags(weekly_situation_report(spark, folder, root))
+
+
+def dashboard_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write weekly admissions and deaths at every level of region, age class and status."""
+    _, out = _stores(spark, "dashboard-totals", root)
+    hosp, deaths = (current_weekly(read_table(spark, folder, name)) for name in ("hosp_weekly", "death_weekly"))
+    out.commit({"dashboard_totals": Change(outcomes.dashboard_totals(hosp, deaths))})
+    return out.read("dashboard_totals")
+
+
+def positivity_to_date(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write one summary of positivity per week and answer each year to date from the written summaries."""
+    _, out = _stores(spark, "positivity-summaries", root)
+    out.commit({"positivity_summaries": Change(positivity.positivity_summaries(current_tests(read_table(spark, folder, "tests_daily"))))})
+    return positivity.positivity_to_date(out.read("positivity_summaries"))

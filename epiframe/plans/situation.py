@@ -19,7 +19,7 @@ def iso_week_key(day: Column) -> Column:
     return (F.extract(F.lit("YEAROFWEEK"), day) * 100 + F.weekofyear(day)).cast("int")
 
 
-def _totals(weekly: DataFrame, name: str) -> DataFrame:
+def weekly_totals(weekly: DataFrame, name: str) -> DataFrame:
     """The feed's own totals over all ages and statuses, one row per region and week."""
     total = (F.col("altersklasse") == "all") & (F.col("vaccination_status") == "all")
     return weekly.where(total).select("geoRegion", "date", F.col("entries").alias(name))
@@ -38,7 +38,7 @@ def weekly_situation(tests: DataFrame, hosp: DataFrame, deaths: DataFrame) -> Da
         "geoRegion", iso_week_key(F.col("datum")).alias("date"), F.lit(1).alias("days"), "entries", "entries_pos",
         F.when(both, F.col("entries")).alias("tests_known"), F.when(both, F.col("entries_pos")).alias("positives_known"),
     )
-    stacked = days.unionByName(_totals(hosp, "admissions"), True).unionByName(_totals(deaths, "deaths"), True)
+    stacked = days.unionByName(weekly_totals(hosp, "admissions"), True).unionByName(weekly_totals(deaths, "deaths"), True)
     weeks = stacked.groupBy("geoRegion", "date").agg(
         F.count("days").cast("int").alias("days"), *[F.sum(c).alias(c) for c in MEASURES]
     )
@@ -55,7 +55,7 @@ def weekly_situation(tests: DataFrame, hosp: DataFrame, deaths: DataFrame) -> Da
     return drop_checked(report, ["tests_known", "positives_known"])
 
 
-def _monday(week: Column) -> Column:
+def iso_monday(week: Column) -> Column:
     """The Monday of a YYYYWW week as days since 1970; NULL if that ISO year has no such week."""
     fourth = F.make_date((week / 100).cast("int"), F.lit(1), F.lit(4))
     monday = F.date_add(F.date_trunc("week", fourth).cast("date"), ((week % 100 - 1) * 7).cast("int"))
@@ -84,7 +84,7 @@ def admission_forecast(situation: DataFrame, horizons: int = 4, damping: float =
         )
         for h in range(1, horizons + 1)
     ])
-    known = situation.where("admissions is not null").withColumn("_day", _monday(F.col("date"))).where("_day is not null")
+    known = situation.where("admissions is not null").withColumn("_day", iso_monday(F.col("date"))).where("_day is not null")
     grown = known.select(
         "geoRegion", F.col("date").alias("origin"), "_day", "admissions",
         F.when(before > 0, F.sqrt(two_weeks)).otherwise(1.0).alias("_growth"), ahead.alias("_ahead"),
@@ -92,5 +92,5 @@ def admission_forecast(situation: DataFrame, horizons: int = 4, damping: float =
     return grown.select("*", F.inline("_ahead")).select(
         "geoRegion", "origin", "horizon",
         iso_week_key(F.date_from_unix_date((F.col("_day") + 7 * F.col("horizon")).cast("int"))).alias("target"),
-        (F.col("admissions") * F.pow("_growth", "_weeks")).alias("forecast"), "actual",
+        (F.greatest("admissions", F.lit(0)) * F.pow("_growth", "_weeks")).alias("forecast"), "actual",
     )
