@@ -123,7 +123,9 @@ def outcome_lags(situation: DataFrame, longest: int = 8, least_pairs: int = 10)
     ]
     pairs = days.withColumn("later", F.array(*later)).where("positives is not null").select("geoRegion", "positives", F.inline("later")).where("value is not null")
     varied = (F.min("positives") < F.max("positives")) & (F.min("value") < F.max("value")) & (F.count(F.lit(1)) >= least_pairs)
-    rated = pairs.groupBy("geoRegion", "outcome", "lag").agg(F.count(F.lit(1)).alias("pairs"), F.when(varied, F.corr(F.col("positives").cast("double"), "value")).alias("correlation"))
+    tests = F.col("positives").cast("double")
+    fit = F.try_divide(F.covar_pop(tests, "value"), F.stddev_pop(tests) * F.stddev_pop("value"))
+    rated = pairs.groupBy("geoRegion", "outcome", "lag").agg(F.count(F.lit(1)).alias("pairs"), F.when(varied, fit).alias("correlation"))
     outcome = Window.partitionBy("geoRegion", "outcome")
     close = F.col("correlation") >= F.max("correlation").over(outcome) - 1e-9
     ranked = rated.withColumn("close", close).withColumn("first", F.min(F.when(F.col("close"), F.col("lag"))).over(outcome))

@@ -7,6 +7,7 @@ import pytest
 from epiframe import analyses as A
 from epiframe.plans import cohorts_sql as C
 from epiframe.plans import daily_sql as D
+from epiframe.plans import outcomes_sql as O
 from epiframe.plans.sql_rules import trim_sql
 from epiframe.sources import portal_sql as P
 from tests.compare import duck_connection, rows_differ
@@ -69,6 +70,9 @@ PAIRS = {
     "death_rolling_incidence": C.DEATH_ROLLING_INCIDENCE_SQL,
     "capacity_rolling_means": D.CAPACITY_ROLLING_MEANS_SQL,
     "canton_rolling_tests": D.CANTON_ROLLING_TESTS_SQL,
+    "admissions_with_known_tests": O.ADMISSIONS_WITH_KNOWN_TESTS_SQL,
+    "wave_report": O.WAVE_REPORT_SQL,
+    "reproduction_numbers": O.REPRODUCTION_NUMBERS_SQL,
 }
 
 FOLDERS = ["odd", "sf0.01"]
