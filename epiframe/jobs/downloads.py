@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epiframe.jobs.ingest import HOSP_FEED, input_fingerprint, merge_batch, read_current
+from epiframe.jobs.ingest import HOSP_FEED, input_fingerprint, read_current, replace_table
 from epiframe.jobs.store import TableStore
 from epiframe.sources.csv import read_feed_csv
 from epiframe.sources.portal import latest_links
@@ -36,11 +36,12 @@ def _landed(path: str) -> Column:
 
 
 def portal_feed_load(spark: SparkSession, pages: DataFrame, landing: str, feeds: TableStore, position: int = 21) -> DataFrame:
-    """Merge the files behind each dataset's current download link into the admissions table and return it.
+    """Make the admissions table hold the files behind each dataset's current download link, and return it.
 
     The current link is the ``position``-th of the address's latest page. Addresses
     without one, and links without a file, load nothing. A row that several files
-    hold counts once, with the first of their links. Rerun on unchanged files, the job
+    hold counts once, with the first of their links. A new release replaces the table in
+    one commit, so no row of an outdated link stays. Rerun on unchanged files, the job
     changes nothing.
 
     The driver sees one folder name per current link, as it does for any folder that
@@ -48,6 +49,7 @@ def portal_feed_load(spark: SparkSession, pages: DataFrame, landing: str, feeds:
     """
     links = latest_links(pages, position).where("download_url is not null").select("download_url").distinct()
     links = links.withColumn("folder", landing_folder(F.col("download_url")))
+    rows, source = spark.createDataFrame([], LINKED_ADMISSIONS.schema), "none"
     if not links.isEmpty():
         # The binary source lists the files; without its content column it opens none.
         listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
@@ -57,5 +59,6 @@ def portal_feed_load(spark: SparkSession, pages: DataFrame, landing: str, feeds:
             names = HOSP_FEED.schema.names
             read = read_feed_csv(spark, paths, HOSP_FEED.schema, file_column="file").withColumn("folder", _landed("file"))
             rows = read.join(links, "folder").groupBy(*names).agg(F.min("download_url").alias("download_url"))
-            merge_batch(feeds, LINKED_ADMISSIONS, rows, f"files:{input_fingerprint(spark, paths)}")
+            source = f"files:{input_fingerprint(spark, paths)}"
+    replace_table(feeds, LINKED_ADMISSIONS, rows, source)
     return read_current(feeds, LINKED_ADMISSIONS)

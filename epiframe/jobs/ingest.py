@@ -91,12 +91,38 @@ def remembered(store: TableStore, log: str, batch_id: str | int) -> dict:
     return {log: store.meta(log, []) + [batch_id]}
 
 
+def _settled(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Each key's current row, and the rows held back, marked in ``ROW_STATE``.
+
+    Rows without a required key column are grouped by their whole content, so one
+    aggregate settles keys and drops repeated rows.
+    """
+    columns = [f.name for f in spec.schema.fields]
+    missing = F.lit(False)
+    for c in spec.required:
+        missing = missing | F.col(c).isNull()
+    merged = cur.tagged_latest_rows(
+        rows.withColumn(UNKEYED, F.when(missing, F.struct(*columns))), (*spec.key, UNKEYED), spec.version,
+        ROW_STATE, CURRENT, CONFLICT,
+    )
+    state = F.when(F.col(UNKEYED).isNotNull(), F.lit(NULL_KEY)).otherwise(F.col(ROW_STATE))
+    return merged.withColumn(ROW_STATE, state).drop(UNKEYED)
+
+
+def replace_table(store: TableStore, spec: FeedSpec, rows: DataFrame, source: str) -> bool:
+    """Make a feed's table hold these rows alone, in one commit; False if it holds them already by the name of their source."""
+    log = f"source:{spec.name}"
+    if store.meta(log) == source:
+        return False
+    settled = _settled(cur.normalise_text(rows.select(*spec.schema.names), spec.text), spec)
+    store.commit({spec.name: Change(settled, slice_by=spec.slice_by())}, meta={log: source}, after=store.manifest()["version"])
+    return True
+
+
 def merge_batch(store: TableStore, spec: FeedSpec, batch: DataFrame, batch_id: str | int) -> bool:
     """Merge one delivery batch into the feed's table; False if it was merged before.
 
     The batch is read twice, the first time for its dates alone, and never cached.
-    Rows without a required key column are grouped by their whole content, so one
-    aggregate settles keys and drops repeated rows.
     """
     log = f"batches:{spec.name}"
     version = store.manifest()["version"]
@@ -108,16 +134,9 @@ def merge_batch(store: TableStore, spec: FeedSpec, batch: DataFrame, batch_id: s
     rows = cur.normalise_text(batch.select(*columns), spec.text)
     if store.has(spec.name):
         rows = store.read(spec.name, touched).drop(ROW_STATE).unionByName(rows)
-    missing = F.lit(False)
-    for c in spec.required:
-        missing = missing | F.col(c).isNull()
-    merged = cur.tagged_latest_rows(
-        rows.withColumn(UNKEYED, F.when(missing, F.struct(*columns))), (*spec.key, UNKEYED), spec.version,
-        ROW_STATE, CURRENT, CONFLICT,
-    )
-    state = F.when(F.col(UNKEYED).isNotNull(), F.lit(NULL_KEY)).otherwise(F.col(ROW_STATE))
+    merged = _settled(rows, spec)
     store.commit(
-        {spec.name: Change(merged.withColumn(ROW_STATE, state).drop(UNKEYED), slice_by=slice_by, slices=touched)},
+        {spec.name: Change(merged, slice_by=slice_by, slices=touched)},
         meta=remembered(store, log, batch_id),
         after=version,
     )

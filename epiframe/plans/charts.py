@@ -6,6 +6,8 @@ Spark's plain ``sum`` rather than the NULL-strict sum of the analyses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,18 +41,6 @@ def latest_week_numbers(df: DataFrame, weeks: int = 12) -> DataFrame:
     return df.where((F.col("kw") >= top - F.lit(weeks - 1)) & (F.col("kw") <= top))
 
 
-def latest_weeks(df: DataFrame, weeks: int = 12) -> DataFrame:
-    """Rows of the ``weeks`` greatest distinct ``YYYYWW`` keys, across year boundaries.
-
-    The distinct week keys are few (one per published week), so ordering them
-    to find the threshold is a small top-k, not a sort of the table.
-    """
-    threshold = (
-        df.select("date").distinct().orderBy(F.col("date").desc()).limit(weeks).select(F.min("date"))
-    ).scalar()
-    return df.where(F.col("date") >= threshold)
-
-
 def actual_vs_counterfactual(overview: DataFrame, weeks: int = 12) -> DataFrame:
     """Recent weekly events per status beside the all-vaccinated estimate, per age.
 
@@ -77,21 +67,37 @@ def actual_vs_counterfactual(overview: DataFrame, weeks: int = 12) -> DataFrame:
     )
 
 
+def _in_latest(totals: DataFrame, first_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of aggregated ``totals`` from the week on that ``first_of`` finds in the same totals.
+
+    ``week`` must be an aggregate's value: a filter on a grouping column would sink below
+    the shuffle, and the feed would be read once for the filter and once for the rows.
+    For the same reason every column takes part in finding the week.
+    """
+    whole = F.struct("week", *(c for c in totals.columns if c != "week")).alias("whole")
+    return totals.where(F.col("week") >= first_of(totals.select(whole)).scalar()).drop("week")
+
+
 def counterfactual_by_week_number(counterfactual: DataFrame, weeks: int = 12) -> DataFrame:
     """All-vaccinated estimate summed per week number and age over the latest week numbers."""
-    return (
-        latest_week_numbers(counterfactual, weeks)
-        .groupBy("geoRegion", "kw", "altersklasse")
-        .agg(F.sum("entries_all_vaxxed").alias("entries_all_vaxxed"))
+    totals = counterfactual.groupBy("geoRegion", "kw", "altersklasse").agg(
+        F.sum("entries_all_vaxxed").alias("entries_all_vaxxed"), F.max("kw").alias("week")
     )
+    return _in_latest(totals, lambda rows: rows.agg(F.max("whole")["week"] - (weeks - 1)))
 
 
 def recent_weeks_counterfactual(counterfactual: DataFrame, weeks: int = 12) -> DataFrame:
     """The all-vaccinated estimate for the latest published weeks, counted across years."""
-    return latest_weeks(counterfactual, weeks).select(
-        "geoRegion", "date", "altersklasse", "entries_all_vaxxed"
+    cells = counterfactual.groupBy("geoRegion", "date", "altersklasse").agg(
+        F.max("entries_all_vaxxed").alias("entries_all_vaxxed"), F.max("date").alias("week")
     )
 
+    def first(rows: DataFrame) -> DataFrame:
+        by_week = rows.groupBy(F.col("whole.week").alias("week")).agg(F.max("whole").alias("whole"))
+        return by_week.orderBy(F.desc("whole")).limit(weeks).agg(F.min("whole")["week"])
+
+    return _in_latest(cells, first)
+
 
 def share_comparison(period_overview: DataFrame) -> DataFrame:
     """Each age and status's two shares as labelled long rows, sorted for the bar chart."""

@@ -38,3 +38,16 @@ def test_only_current_links_are_loaded(spark, scratch):
 def test_pages_without_links_load_nothing(spark, scratch):
     pages = spark.createDataFrame([(1, "u", None, dt.datetime(2022, 1, 1))], PORTAL_PAGES_SCHEMA)
     assert portal_feed_load(spark, pages, f"{scratch}/none", TableStore(spark, f"{scratch}/feeds")).count() == 0
+
+
+def test_a_new_release_replaces_the_old_one(spark, scratch):
+    at = lambda k: dt.datetime(2022, 1, k)
+    head, old = "date,geoRegion,altersklasse,vaccination_status,entries,version\n", "202201,CH,80+,all,7,2022-01-05T00:00:00Z\n202202,CH,80+,all,1,2022-01-05T00:00:00Z\n"
+    _land(spark, f"{scratch}/landing", "/r1", head + old)
+    _land(spark, f"{scratch}/landing", "/r2", head + old + "202203,CH,80+,all,4,2022-01-12T00:00:00Z\n")
+    store, pages = TableStore(spark, f"{scratch}/feeds"), [(1, "u", "<a href=/r1>", at(1)), (2, "u", "<a href=/r2>", at(2)), (3, "u", "<b>gone</b>", at(3))]
+    loaded = lambda count: sorted((r.date, r.download_url) for r in portal_feed_load(spark, spark.createDataFrame(pages[:count], PORTAL_PAGES_SCHEMA), f"{scratch}/landing", store, position=1).collect())
+    assert loaded(1) == [(202201, "/r1"), (202202, "/r1")]
+    assert loaded(2) == [(202201, "/r2"), (202202, "/r2"), (202203, "/r2")]
+    assert loaded(3) == []
+    assert loaded(1) == [(202201, "/r1"), (202202, "/r1")]

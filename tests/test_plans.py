@@ -47,3 +47,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     trends = A.testing_trends(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     # The national filter is applied before the shuffle, right after the scan.
     assert trends.rfind("= CH)") > trends.rfind("Repartition") or "Repartition" not in trends
+
+
+@pytest.mark.parametrize("name", ["counterfactual_by_week_number", "recent_weeks_counterfactual"])
+def test_the_latest_weeks_are_found_without_another_scan(spark, data_root, name):
+    result = getattr(A, name)(spark, os.path.join(data_root, "sf0.001"))
+    result.collect()
+    final = _plan(result).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final or final.count("FileScan") == 1
