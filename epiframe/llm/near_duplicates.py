@@ -17,6 +17,10 @@ from epiframe.llm.wording import shingle_sets
 
 #: Minwise tokens kept per document; trees branch on them and small nodes compare them.
 TOKENS = 128
+#: Sets of a node that one task compares exhaustively, at most.
+NODE_SIZE = 1 << 14
+#: Shingles of full sets that a task compares at once, about: 256 MB of hashes.
+CELL_SHINGLES = 1 << 25
 #: Levels after which all pairs of a node that tokens cannot part are compared, in blocks.
 DEEPEST = 12
 #: Chance aimed at, by an estimate, that two sets just at the threshold are compared.
@@ -207,41 +211,56 @@ def _open_nodes(members: DataFrame, tied: DataFrame | None, node_size: int) -> t
     return known.where(F.col("rest") > half).select("node", "rep", "size"), dealt.select(F.xxhash64("node", "block").alias("node"), "rep")
 
 
-def _groups(linked: np.ndarray) -> list[np.ndarray]:
-    """The connected groups of a boolean link matrix, those of one member left out."""
-    left, groups = np.ones(len(linked), bool), []
-    for start in range(len(linked)):
-        if not left[start]:
-            continue
-        group, reached = np.zeros(len(linked), bool), np.zeros(len(linked), bool)
-        reached[start] = True
-        while reached.any():
-            group |= reached
-            reached = linked[reached].any(axis=0) & ~group
-        left &= ~group
-        if group.sum() > 1:
-            groups.append(np.flatnonzero(group))
+def _groups(codes: np.ndarray, agreeing: float) -> list[np.ndarray]:
+    """Members of a node that reach each other through pairs with ``agreeing`` equal codes; groups of one are left out.
+
+    A member once reached is not compared with others of its group again, so a group
+    of copies costs little more than one comparison each.
+    """
+    left, rest, groups = np.arange(len(codes)), codes, []
+    while len(left):
+        group, waiting = [left[0]], [left[0]]
+        left, rest = left[1:], rest[1:]
+        while waiting and len(left):
+            near = (rest == codes[waiting.pop()]).sum(axis=1) >= agreeing
+            if near.any():
+                group.extend(left[near])
+                waiting.extend(left[near])
+                left, rest = left[~near], rest[~near]
+        if len(group) > 1:
+            groups.append(np.array(group))
     return groups
 
 
+def _within_memory(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of sets to compare with each other: all at once, or else every two blocks of them."""
+    blocks = np.cumsum(sizes) * 2 // CELL_SHINGLES if sizes.sum() > CELL_SHINGLES else np.zeros(len(sizes), np.int64)
+    names = np.unique(blocks)
+    for k, one in enumerate(names):
+        for other in names[k + 1 :] if len(names) > 1 else names:
+            yield np.flatnonzero((blocks == one) | (blocks == other))
+
+
 def _likely_cells(threshold: float):
     """Split each node into cells of sets whose minwise tokens agree about as often as the threshold asks."""
     agreeing = TOKENS * threshold - 4 * math.sqrt(TOKENS * threshold * (1 - threshold))
 
     def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found_cells, found_reps = [], []
+        found_cells, found_reps, held = [], [], 0
         for node in runs(batches, "node"):
-            reps = node.column("rep").to_numpy()
+            reps, sizes = node.column("rep").to_numpy(), node.column("n_shingles").to_numpy()
             codes = np.frombuffer(b"".join(node.column("codes").to_pylist()), np.uint8).reshape(len(reps), TOKENS)
-            linked = np.array([(codes == code).sum(axis=1) >= agreeing for code in codes])
-            for group in _groups(linked):
-                own = np.sort(reps[group])
-                cell = int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
-                found_cells.append(np.full(len(own), cell))
-                found_reps.append(own)
-            if len(found_reps) > 1000:
+            for group in _groups(codes, agreeing):
+                group = group[np.argsort(reps[group])]
+                for some in _within_memory(sizes[group]):
+                    own = reps[group[some]]
+                    cell = int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
+                    found_cells.append(np.full(len(own), cell))
+                    found_reps.append(own)
+                    held += len(own)
+            if held > 10_000:
                 yield pa.RecordBatch.from_arrays([np.concatenate(found_cells), np.concatenate(found_reps)], ["cell", "rep"])
-                found_cells, found_reps = [], []
+                found_cells, found_reps, held = [], [], 0
         if found_reps:
             yield pa.RecordBatch.from_arrays([np.concatenate(found_cells), np.concatenate(found_reps)], ["cell", "rep"])
 
@@ -285,7 +304,7 @@ def _confirmed(words: int, percent: int):
     return confirm
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: int = 12, node_size: int = 256) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: int = 12, node_size: int = NODE_SIZE) -> DataFrame:
     """Link documents whose word-shingle sets overlap by ``percent`` of their union, and name each group.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Documents
@@ -309,14 +328,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, trees: i
     sets = stored(
         sketches.where("set_key is not null and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "tokens")).alias("one"))
-        .select("set_key", F.col("one.doc_id").alias("rep"), "one.tokens"),
+        .agg(F.min(F.struct("doc_id", "tokens", "n_shingles")).alias("one"))
+        .select("set_key", F.col("one.doc_id").alias("rep"), "one.tokens", "one.n_shingles"),
         "sets",
     )
     texts = documents.withColumnRenamed("doc_id", "rep")
     nodes, links = _small_nodes(sets, texts, words, percent, trees, node_size)
     likely = (
-        nodes.join(sets.select("rep", _codes().alias("codes")), "rep")
+        nodes.join(sets.select("rep", "n_shingles", _codes().alias("codes")), "rep")
         .repartition("node")
         .sortWithinPartitions("node")
         .mapInArrow(_likely_cells(percent / 100), "cell long, rep long")
