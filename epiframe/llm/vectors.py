@@ -7,6 +7,7 @@ and the original vectors decide whether they link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from epiframe.llm.tables import runs, stored
 FITTED = 10_000
 #: Vectors of one table entry that a task compares with as many others at once.
 BLOCK = 512
+#: Bits of a learned code, and the chance aimed at to miss a pair just at the threshold.
+BITS, MISSED = 64, 2e-4
 
 
 def learned_rotations(sample: np.ndarray, rotations: int, bits: int, steps: int = 30) -> np.ndarray:
@@ -58,6 +61,17 @@ def _unit_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), pa.array(units, pa.binary())], ["vec_id", "label", "unit"])
 
 
+def _smallest_reached(reps: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest id that each one reaches through the links between positions ``a`` and ``b``."""
+    least = reps.copy()
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+        if (least == before).all():
+            return least
+
+
 def _compare(least_cosine: float):
     """Count each linked pair of a block pair once, in the first table where the two meet."""
 
@@ -71,19 +85,15 @@ def _compare(least_cosine: float):
             blocks, table = pair.column("block").to_numpy(), int(pair.column("table")[0].as_py())
             first, second = int(pair.column("low")[0].as_py()), int(pair.column("high")[0].as_py())
             rows, others = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
-            links, least = np.zeros(len(reps), np.int64), reps.copy()
-            for begin in range(0, len(rows), BLOCK):
-                some = rows[begin : begin + BLOCK]
-                near = units[some] @ units[others].T >= least_cosine
-                near &= reps[some][:, None] != reps[others][None, :]
-                least[some] = np.minimum(least[some], np.where(near, reps[others][None, :], reps[some][:, None]).min(axis=1, initial=2**62))
-                least[others] = np.minimum(least[others], np.where(near, reps[some][:, None], reps[others][None, :]).min(axis=0, initial=2**62))
-                a, b = np.nonzero(near)
-                fresh = ~(keys[some[a], :table] == keys[others[b], :table]).any(axis=1)
-                a, b = some[a[fresh]], others[b[fresh]]
-                np.add.at(links, a, copies[b])
-                if first != second:
-                    np.add.at(links, b, copies[a])
+            near = (units[rows] @ units[others].T >= least_cosine) & (reps[rows][:, None] != reps[others][None, :])
+            a, b = np.nonzero(near)
+            a, b = rows[a], others[b]
+            least = _smallest_reached(reps, a, b)
+            fresh = ~(keys[a, :table] == keys[b, :table]).any(axis=1)
+            a, b, links = a[fresh], b[fresh], np.zeros(len(reps), np.int64)
+            np.add.at(links, a, copies[b])
+            if first != second:
+                np.add.at(links, b, copies[a])
             tied = np.flatnonzero((links > 0) | (least < reps))
             if len(tied):
                 yield pa.RecordBatch.from_arrays([pa.array(reps[tied]), pa.array(links[tied]), pa.array(least[tied])], ["rep", "links", "least"])
@@ -91,12 +101,23 @@ def _compare(least_cosine: float):
     return compare
 
 
-def near_vectors(vectors: DataFrame, least_cosine: float = 0.98, rotations: int = 5, tables: int = 4, fitted: int = FITTED) -> DataFrame:
+def table_plan(rows: int, least_cosine: float) -> tuple[int, int]:
+    """How many rotations to learn, and how many keys to cut each one's code into.
+
+    Keys get a bit more whenever the table doubles, up to 32, so that entries stay small. Wider
+    keys agree less often; more tables keep the chance to miss a pair at ``MISSED``, if
+    each bit parts two vectors as often as a random plane would.
+    """
+    keys = BITS // min(max(rows.bit_length(), 16), 32)
+    agree = (1 - math.acos(least_cosine) / math.pi) ** -(-BITS // keys)
+    return math.ceil(math.log(MISSED) / math.log1p(-agree) / keys), keys
+
+
+def near_vectors(vectors: DataFrame, least_cosine: float = 0.98, fitted: int = FITTED) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least_cosine``, and name each group.
 
-    ``vectors`` needs ``vec_id``, ``embedding`` and ``label``. Each of ``rotations``
-    learned codes of up to 64 bits is cut into ``tables`` keys; pairs that share a
-    key are compared by their original vectors in double precision. Equal vectors
+    ``vectors`` needs ``vec_id``, ``embedding`` and ``label``. Learned codes of up to
+    64 bits are cut into keys (:func:`table_plan`); pairs that share a key are compared by their original vectors in double precision. Equal vectors
     count as one with copies. Entries of any size are compared in blocks, so none
     is skipped and no task holds a whole one.
 
@@ -113,7 +134,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.98, rotations: int
     picked = usable.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(fitted)
     sample = usable.join(F.broadcast(picked.distinct()), "vec_id").select("unit").limit(fitted).toPandas()["unit"]
     learned = _matrix(pa.array(sample, pa.binary())) if len(sample) else np.zeros((0, 1))
-    projections = learned_rotations(learned, rotations, 64)
+    rotations, tables = table_plan(usable.count(), least_cosine)
+    projections = learned_rotations(learned, rotations, BITS)
     width = -(-projections.shape[2] // tables)
 
     def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

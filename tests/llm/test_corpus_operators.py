@@ -218,6 +218,36 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(400, 406))
 
 
+def test_vectors_linked_through_a_third_share_a_component(spark):
+    """Chains in which only the greatest id is near both others."""
+    random_, rows = np.random.default_rng(4), []
+    for chain in range(150):
+        axes = np.linalg.qr(random_.normal(size=(64, 2)))[0]
+        rows += [(3 * chain + k, (axes @ [np.cos(turn), np.sin(turn)]).tolist(), 1) for k, turn in enumerate(np.radians([0.0, 18.0, 9.0]))]
+    found = {r.vec_id: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    whole = [chain for chain in range(150) if [found[3 * chain + k].n_links for k in range(3)] == [1, 1, 2]]
+    assert len(whole) >= 148
+    assert all(found[3 * chain + k].component_id == 3 * chain for chain in whole for k in range(3))
+
+
+@pytest.mark.parametrize("rows", [1, 10**5, 10**8, 10**12])
+def test_more_vectors_get_wider_keys_and_more_tables(rows):
+    rotations, keys = vectors.table_plan(rows, 0.98)
+    width = -(-vectors.BITS // keys)
+    assert width >= min(rows.bit_length(), 32) and (1 - (1 - np.arccos(0.98) / np.pi) ** width) ** (rotations * keys) <= vectors.MISSED
+
+
+def test_crowded_nodes_are_compared_within_memory(spark, monkeypatch):
+    """Copies of one text, each with edits of its own, of which only some resemble each other."""
+    pick, base = random.Random(8), [f"w{k}" for k in range(90)]
+    texts = [" ".join(f"x{pick.random()}" if pick.random() < 0.02 * (k % 5) else word for word in base) for k in range(260)]
+    texts = list(enumerate(texts))
+    _, groups = _groups(texts, 3, 85)
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 5_000)
+    found = near_duplicates.near_duplicates(_docs(spark, texts), words=3, percent=85).collect()
+    assert {row.doc_id: row.component_id for row in found} == groups
+
+
 def test_empty_tables(spark, scratch):
     docs = _docs(spark, [])
     token_files.write_token_files(docs, f"{scratch}/none")
