@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import stored
+from epiframe.llm.tables import free_name, stored
 
 #: White space that separates words.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -118,10 +118,11 @@ def without_frequent_lines(docs: DataFrame, limit: int = 50) -> DataFrame:
 
     NULL texts stay NULL. A text of which nothing is left is empty.
     """
-    losses = line_losses(docs, limit).select(F.col("doc_id").alias("_lost_id"), "lost_lines")
-    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lost_lines", F.xxhash64(F.col("source"), normalised(line))))
-    joined = docs.join(losses, F.col("doc_id") == F.col("_lost_id"), "left")
-    return joined.withColumn("text", F.when(F.col("lost_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).select(*docs.columns)
+    own_id, lost = free_name(docs, "own_id"), free_name(docs, "lost_lines")
+    losses = line_losses(docs, limit).select(F.col("doc_id").alias(own_id), F.col("lost_lines").alias(lost))
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(lost, F.xxhash64(F.col("source"), normalised(line))))
+    joined = docs.join(losses, F.col("doc_id") == F.col(own_id), "left")
+    return joined.withColumn("text", F.when(F.col(lost).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).select(*docs.columns)
 
 
 def quality_verdicts(docs: DataFrame, limit: int = 50, least_left: int = 30) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.llm.line_rules import words_of
-from epiframe.llm.tables import stored
+from epiframe.llm.tables import free_name, stored
 
 #: How often a mix may take the same document.
 PASSES = 3
@@ -91,9 +91,10 @@ def _finish(k: int) -> Column:
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents of the mix, each as often as :func:`mix_plan` takes it, with all their columns."""
-    plan = mix_plan(docs, seed).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    own_id, copies, copy = (free_name(docs, name) for name in ("own_id", "copies", "copy"))
+    plan = mix_plan(docs, seed).where("copies > 0").groupBy(F.col("doc_id").alias(own_id)).agg(F.max("copies").alias(copies))
+    taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col(own_id)))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,3 +49,21 @@ def preference_turns(pairs: DataFrame) -> DataFrame:
         rendered(F.col("row.role"), F.col("row.text")).alias("text"),
         ((F.col("part") != "prompt") & (F.col("row.role") == "assistant")).alias("trained"),
     )
+
+
+def preference_records(pairs: DataFrame) -> DataFrame:
+    """One record per pair: ``pair_id``, the shared ``prompt``, and the turns of the ``chosen`` and the ``rejected`` completion.
+
+    A completion is an array of ``text`` and ``trained``, in order; its text is masked where
+    it is not trained. Rules and input are those of :func:`preference_turns`. A pair's
+    turns gather in one row, as a trainer reads them, so each pair must fit into memory.
+    """
+    turns = preference_turns(pairs)
+    turn = F.struct("turn", "place", "text", "trained")
+
+    def part(name: str) -> Column:
+        ordered = F.array_sort(F.collect_list(F.when(F.col("part") == name, turn)))
+        return F.transform(ordered, lambda one: F.struct(one["text"].alias("text"), one["trained"].alias("trained")))
+
+    prompt = F.array_join(F.transform(part("prompt"), lambda one: one["text"]), "")
+    return turns.groupBy("pair_id").agg(prompt.alias("prompt"), part("chosen").alias("chosen"), part("rejected").alias("rejected"))

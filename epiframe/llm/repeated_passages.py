@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import runs, slices, stored
+from epiframe.llm.tables import free_name, runs, slices, stored
 from epiframe.llm.wording import mixed, powers, text_bytes
 
 #: Bytes of an anchor.
@@ -293,7 +293,8 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     Characters that a passage cuts through go with it. A text of which nothing is
     left is empty; NULL stays NULL. See :func:`repeated_spans` for what repeats.
     """
-    spans = repeated_spans(docs, length, keep_first).withColumnRenamed("doc_id", "_id")
+    own_id, own_spans = free_name(docs, "own_id"), free_name(docs, "spans")
+    spans = repeated_spans(docs, length, keep_first).select(F.col("doc_id").alias(own_id), F.col("spans").alias(own_spans))
 
     @F.arrow_udf("string")
     def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -303,8 +304,8 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
         )
         return pa.array(left, pa.string())
 
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", kept("text", "spans")).select(*docs.columns)
+    joined = docs.join(spans, F.col("doc_id") == F.col(own_id), "left")
+    return joined.withColumn("text", kept("text", own_spans)).select(*docs.columns)
 
 
 def removal_digests(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:

@@ -193,16 +193,52 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     ordered.mapInArrow(write, SEGMENT).write.option("compression", "none").parquet(folder)
 
 
+def _starts(segments: DataFrame) -> DataFrame:
+    """Each segment's number of ids, and how many lie before it."""
+    # One number per segment of half a million ids is all that the ordered window sees.
+    sizes = segments.select("segment", F.element_at("ends", -1).alias("size"))
+    before = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("segment", "size", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+
+
+def read_token_ranges(spark: SparkSession, folder: str, ranges: DataFrame) -> DataFrame:
+    """The ids at any positions of token files, such as windows of a fixed length for training.
+
+    ``ranges`` has ``begin`` and ``end`` (one past the last), counted over all files.
+    Returns ``begin``, ``end`` and ``ids`` for each different range with ids; one that
+    reaches beyond the last id ends there. Only the asked parts of a segment are decoded.
+    """
+    segments = spark.read.schema(SEGMENT).parquet(folder)
+    # Segments and ranges meet where they touch the same stretch of positions.
+    stretches = lambda begin, end: F.explode(F.sequence(F.expr(f"{begin} div {SEGMENT_IDS}"), F.expr(f"({end} - 1) div {SEGMENT_IDS}"))).alias("stretch")
+    held = _starts(segments).withColumn("last", F.col("first") + F.col("size"))
+    held = held.select("segment", "first", "last", stretches("first", "last"))
+    wanted = ranges.where("begin >= 0 and begin < end").select(F.col("begin").cast("long"), F.col("end").cast("long")).distinct()
+    met = wanted.select("begin", "end", stretches("begin", "end")).join(held, "stretch").where("begin < last and end > first")
+    asked = met.groupBy("segment", "first").agg(F.collect_set(F.struct("begin", "end")).alias("asked"))
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one = batch.slice(row, 1).to_pylist()[0]
+                codes, first, size = DirectCodes(one["levels"]), one["first"], one["size"]
+                parts = [(own["begin"], own["end"], max(own["begin"], first), codes.part(max(own["begin"] - first, 0), min(own["end"] - first, size))) for own in one["asked"]]
+                columns = zip(zip(*parts), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_arrays([pa.array(list(values), kind) for values, kind in columns], ["begin", "end", "place", "ids"])
+
+    found = segments.select("segment", F.element_at("ends", -1).alias("size"), "levels").join(asked, "segment")
+    parts = found.mapInArrow(decode, "begin long, end long, place long, ids array<long>")
+    joined = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("place", "ids"))), lambda part: part["ids"]))
+    return parts.groupBy("begin", "end").agg(joined.alias("ids"))
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of token files: ``doc_id``, ``start`` (ids before it in all files), ``n_tokens``, ``ids_crc32``.
 
     The checksum covers the document's ids as little-endian unsigned 32-bit integers.
     """
     segments = spark.read.schema(SEGMENT).parquet(folder)
-    # One number per segment of half a million ids is all that the ordered window sees.
-    sizes = segments.select("segment", F.element_at("ends", -1).alias("size"))
-    before = Window.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("segment", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    starts = _starts(segments).drop("size")
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

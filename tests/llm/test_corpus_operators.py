@@ -118,6 +118,25 @@ def test_token_files_and_byte_pairs_equal_the_library(spark, texts, scratch):
         assert r.exact and r.token_ids == library.encode(dict(texts + odd)[r.doc_id] or "", add_special_tokens=False).ids
 
 
+def test_token_ranges_equal_the_whole_sequence(spark, texts, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_IDS", 700)
+    token_files.write_token_files(_docs(spark, texts), f"{scratch}/ids")
+    words = Tokenizer.from_file(token_files.default_tokenizer())
+    whole = [one for _, text in texts for one in [*words.encode(text or "", add_special_tokens=False).ids, 1]]
+    ranges = [(k, k + 512) for k in range(0, len(whole), 512)] + [(0, 1), (699, 2101), (699, 2101), (5, 5), (len(whole) - 3, len(whole) + 9), (len(whole), len(whole) + 5)]
+    found = {(r.begin, r.end): r.ids for r in token_files.read_token_ranges(spark, f"{scratch}/ids", spark.createDataFrame(ranges, "begin long, end long")).collect()}
+    assert found == {(begin, end): whole[begin:end] for begin, end in ranges if whole[begin:end]}
+
+
+@pytest.mark.parametrize("change", [repeated_passages.without_repeats, line_rules.without_frequent_lines, mixing.mixed_documents])
+def test_columns_of_any_name_pass_through(spark, change):
+    names = ("own_id", "Spans", "lost_lines", "copies", "copy", "_copies")
+    docs = spark.createDataFrame([(k, f"some text {k}", "en", "s", 9, *names) for k in range(4)], f"doc_id long, text string, lang string, source string, n_chars long, {', '.join(f'{name} string' for name in names)}")
+    found = change(docs)
+    assert found.columns == docs.columns
+    assert {tuple(row)[5:] for row in found.collect()} == {names}
+
+
 def test_direct_codes_give_any_part():
     ids = np.random.default_rng(1).choice([3, 255, 256, 70_000, 2**32 - 1], 5000).astype(np.uint32)
     codes = token_files.DirectCodes.of(ids)
@@ -165,6 +184,17 @@ def test_preferences_share_one_prompt(spark):
     assert sorted((r.pair_id, r.part, r.turn, r.trained) for r in rows) == [(1, "chosen", 1, True), (1, "chosen", 2, False), (1, "prompt", 0, False), (1, "rejected", 1, True), (2, "prompt", 0, False)]
 
 
+def test_preference_records_hold_both_completions(spark):
+    # Made-up chat turns.
+    turns = [(1, True, 0, "user", "hi"), (1, False, 0, "user", "hi"), (1, True, 2, None, "why"), (1, True, 1, "assistant", "yes"), (1, False, 1, "assistant", "no"), (2, True, 0, "user", "same"), (2, False, 0, "user", "same")]
+    found = preferences.preference_records(spark.createDataFrame(turns, "pair_id long, chosen boolean, turn long, role string, text string")).collect()
+    turn = lambda role, text: f"<|{role}|>\n{text}<|end|>\n"
+    assert {r.pair_id: (r.prompt, list(map(tuple, r.chosen)), list(map(tuple, r.rejected))) for r in found} == {
+        1: (turn("user", "hi"), [(turn("assistant", "yes"), True), (turn("user", "why"), False)], [(turn("assistant", "no"), True)]),
+        2: (turn("user", "same"), [], []),
+    }
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     model = languages.fit_text_model(docs.where("doc_id % 2 = 0"))
