@@ -1,22 +1,27 @@
 """Byte-pair encoding and decoding by a token automaton compiled from the merges.
 
-The automaton reads tokens. At first one state accepts every sequence of bytes.
-Each merge (left, right) then passes through a gadget: the new token leads from
-wherever ``left`` leads on by ``right``, to a state that continues like the one
-after ``right``; and the state after ``left`` loses its arc ``right``, and with it
-the tokens that later merges would have grown from that arc. What is left accepts
-exactly one token path for each word: its encoding.
+The automaton reads tokens, and its state is the token read last. At first every
+state reads every byte. Each merge (left, right) then passes through a gadget: the
+new token leads from wherever ``left`` could be read to a state that continues like
+the one after ``right``; and the state after ``left`` loses its arc ``right``, and
+with it all tokens that begin with ``right`` and are made later. What is left
+accepts exactly one token path for each word: its encoding.
+
+When all merges are in, the arcs are written out as a table of bits. States with the
+same arcs share a row, tokens that the same states read share a column.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +32,8 @@ from epiframe.llm.tables import slices, small_batches
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose ids a Python process remembers.
 WORDS_KEPT = 150_000
-#: Arcs that a Python process remembers.
-ARCS_KEPT = 300_000
+#: Rows of the arc table that are filled in at once.
+ROWS_AT_ONCE = 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -42,87 +47,123 @@ class TokenAutomaton:
     """Deterministic automaton over the tokens of a byte-pair vocabulary.
 
     ``labels`` gives each id's bytes; ``merges`` lists pairs of ids with the id
-    they form, first merge first.
+    they form, first merge first. A merge whose pair earlier merges always break
+    up adds nothing, and tokens that no merge forms are never read.
     """
 
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]]):
         self.labels = labels
-        self.ids = {label: token for token, label in labels.items()}
-        self.longest = max(map(len, labels.values()), default=1)
-        # State of a token: (merge that made it, the state it continues, arcs it lost by merge).
-        self._lost: dict[int, dict[int, int]] = {token: {} for token in labels}
-        self._made: dict[int, tuple[int, int, int]] = {}
+        # Per state the tokens whose arcs it lost, each with the merge that took it.
+        lost: dict[int, dict[int, int]] = {token: {} for token, label in labels.items() if len(label) == 1}
+        made: dict[int, tuple[int, int]] = {}
         for order, (left, right, token) in enumerate(merges):
-            self._gadget(order, left, right, token)
-        self._arcs: dict[tuple[int, int], bool] = {}
-
-    def _gadget(self, order: int, left: int, right: int, token: int) -> None:
-        self._lost[left].setdefault(right, order)
-        self._made.setdefault(token, (order, left, right))
+            if token not in lost and left in lost and right in lost and self._reads(lost[left], right, made):
+                lost[token] = lost[right].copy()
+                lost[left][right] = order
+                made[token] = (order, left)
+        self._write_table(lost, made)
+        #: Every beginning of a token's bytes, with the token that it is, or -1.
+        self._beginnings = {labels[token][:size]: -1 for token in lost for size in range(1, len(labels[token]))}
+        self._beginnings |= {labels[token]: token for token in lost}
+
+    @staticmethod
+    def _reads(lost: dict[int, int], token: int, made: dict[int, tuple[int, int]]) -> bool:
+        """Whether a state reads a token: no arc that the token grew from was lost by the time it grew."""
+        until = float("inf")
+        while True:
+            if token in lost and lost[token] <= until:
+                return False
+            if token not in made:
+                return True
+            until, token = made[token]
+
+    def _write_table(self, lost: dict[int, dict[int, int]], made: dict[int, tuple[int, int]]) -> None:
+        """Write out which token each state reads.
+
+        Tokens are put in an order in which each is followed by those that grew from
+        it, latest first. A lost arc then takes one unbroken range of tokens with it.
+        """
+        grown: dict[int, list[int]] = {}
+        for token, (_, left) in made.items():
+            grown.setdefault(left, []).append(token)
+        place: dict[int, int] = {}
+        after: dict[int, int] = {}
+        waiting = [(token, False) for token in lost if token not in made]
+        while waiting:
+            token, done = waiting.pop()
+            if done:
+                after[token] = len(place)
+            else:
+                place[token] = len(place)
+                waiting.append((token, True))
+                waiting += [(one, False) for one in grown.get(token, ())]
+
+        # The range that each merge takes from the states whose arc it took.
+        taken: dict[int, tuple[int, int]] = {}
+        rows: dict[tuple[int, ...], bytes] = {}
+        for arcs in lost.values():
+            rows[tuple(arcs.values())] = b""
+            for token, order in arcs.items():
+                if order not in taken:
+                    later = grown.get(token, [])
+                    first = bisect_left(later, order, key=lambda one: made[one][0])
+                    taken[order] = place[token], after[later[first]] if first < len(later) else place[token] + 1
+
+        edges = np.unique([0, *chain.from_iterable(taken.values())])
+        columns = np.searchsorted(edges, np.arange(len(place)), "right") - 1
+        self._column = dict(zip(place, columns.tolist()))
+        bounds = np.zeros((max(taken, default=0) + 1, 2), np.int64)
+        bounds[list(taken)] = np.searchsorted(edges, np.array(list(taken.values()), np.int64).reshape(-1, 2))
+        distinct = list(rows)
+        for begin in range(0, len(distinct), ROWS_AT_ONCE):
+            part = distinct[begin : begin + ROWS_AT_ONCE]
+            steps = np.zeros((len(part), len(edges)), np.int32)
+            at = np.repeat(np.arange(len(part)), [len(one) for one in part])
+            orders = np.fromiter(chain.from_iterable(part), np.int64, len(at))
+            np.add.at(steps, (at, bounds[orders, 0]), 1)
+            np.add.at(steps, (at, bounds[orders, 1]), -1)
+            open_arcs = np.cumsum(steps, axis=1, out=steps) == 0
+            rows |= zip(part, map(bytes, np.packbits(open_arcs, axis=1, bitorder="little")))
+        self._arcs = {state: rows[tuple(arcs.values())] for state, arcs in lost.items()}
 
     def leads_on(self, last: int, token: int) -> bool:
         """Whether the state after ``last`` has an arc ``token``."""
-        arc = (last, token)
-        if (found := self._arcs.get(arc)) is None:
-            if len(self._arcs) >= ARCS_KEPT:
-                self._arcs.clear()
-            found = self._arcs[arc] = self._open(last, token)
-        return found
-
-    def _open(self, last: int, token: int) -> bool:
-        never = len(self._made) + len(self.labels)
-        state, state_until = last, never
-        while True:
-            # An arc's token grew from its left part when it was made; the part's own arc must have been there then.
-            part, part_until = token, never
-            while True:
-                lost = self._lost[state].get(part)
-                if lost is not None and lost < state_until and lost <= part_until:
-                    return False
-                if part not in self._made:
-                    break
-                part_until, part, _ = self._made[part]
-            if state not in self._made:
-                return True
-            state_until, _, state = self._made[state]
+        column = self._column[token]
+        return bool(self._arcs[last][column >> 3] >> (column & 7) & 1)
 
     def encode(self, word: bytes) -> tuple[int, ...]:
-        """The ids on the one accepted path that spells the word."""
-        whole = self.ids.get(word)
-        if whole is not None and self._whole(whole):
+        """The ids on the one accepted path that spells the word.
+
+        Every beginning of the word has one accepted path of its own. So one pass
+        from left to right notes the last token of each, and these lead to the whole.
+        """
+        find, columns = self._beginnings.get, self._column
+        if (whole := find(word, -1)) >= 0:
             return (whole,)
-        path: list[int] = []
-        starts, begin, size = [], 0, min(len(word), self.longest)
-        dead: set[tuple[int, int]] = set()
-        while begin < len(word):
-            last = path[-1] if path else None
-            while size:
-                token = self.ids.get(word[begin : begin + size])
-                if (
-                    token is not None
-                    and (last is None or self.leads_on(last, token))
-                    and (begin + size, token) not in dead
-                    and self._whole(token)
-                ):
+        size = len(word)
+        last = [-1] * (size + 1)
+        for end in range(1, size + 1):
+            if (token := find(word[:end])) is None:
+                break
+            last[end] = token
+        for begin in range(1, size):
+            if last[begin] < 0:
+                break
+            arcs = self._arcs[last[begin]]
+            for end in range(begin + 1, size + 1):
+                if (token := find(word[begin:end])) is None:
                     break
-                size -= 1
-            if size:
-                path.append(token)
-                starts.append(begin)
-                begin += size
-                size = min(len(word) - begin, self.longest)
-            else:
-                if not path:
-                    raise ValueError(f"the vocabulary cannot spell {word!r}")
-                dead.add((begin, path[-1]))
-                size = begin - starts[-1] - 1
-                begin = starts.pop()
-                path.pop()
-        return tuple(path)
-
-    def _whole(self, token: int) -> bool:
-        """Whether the automaton has the token at all: a single byte, or made of an arc that was there."""
-        return token in self._made or len(self.labels[token]) == 1
+                if token >= 0 > last[end]:
+                    column = columns[token]
+                    if arcs[column >> 3] >> (column & 7) & 1:
+                        last[end] = token
+        if size and last[size] < 0:
+            raise ValueError(f"the vocabulary cannot spell {word!r}")
+        path = []
+        while size:
+            path.append(last[size])
+            size -= len(self.labels[last[size]])
+        return tuple(reversed(path))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The labels of the arcs that the ids take, one after the other."""
