@@ -134,12 +134,40 @@ class TokenAutomaton:
     def encode(self, word: bytes) -> tuple[int, ...]:
         """The ids on the one accepted path that spells the word.
 
-        Every beginning of the word has one accepted path of its own. So one pass
-        from left to right notes the last token of each, and these lead to the whole.
+        As no other path is accepted, the one of the longest steps is the encoding
+        if it reaches the end of the word, as it does for most words.
         """
+        return self._longest_steps(word) or self._only_path(word)
+
+    def _longest_steps(self, word: bytes) -> tuple[int, ...]:
+        """The path that always takes the longest token that can be read; empty if it ends too early."""
         find, columns = self._beginnings.get, self._column
         if (whole := find(word, -1)) >= 0:
             return (whole,)
+        path: list[int] = []
+        begin, size, arcs = 0, len(word), None
+        while begin < size:
+            best = -1
+            for end in range(begin + 1, size + 1):
+                if (token := find(word[begin:end])) is None:
+                    break
+                if token >= 0:
+                    column = columns[token]
+                    if arcs is None or arcs[column >> 3] >> (column & 7) & 1:
+                        best, until = token, end
+            if best < 0:
+                return ()
+            path.append(best)
+            begin, arcs = until, self._arcs[best]
+        return tuple(path)
+
+    def _only_path(self, word: bytes) -> tuple[int, ...]:
+        """The accepted path, from the last token of each beginning of the word.
+
+        Every beginning has one accepted path of its own, so one pass from left to
+        right finds these tokens, and they lead back from the word's end.
+        """
+        find, columns = self._beginnings.get, self._column
         size = len(word)
         last = [-1] * (size + 1)
         for end in range(1, size + 1):
