@@ -25,6 +25,7 @@ from epiframe.jobs.ingest import (
 from epiframe.jobs.store import Change, TableStore, touched_slices
 from epiframe.operators.current import normalise_text
 from epiframe.plans import capacity, charts, checks, cohorts, daily, situation
+from epiframe.session import written
 
 #: Where a report store notes the refreshes of its overview.
 REFRESHES = "overview_refreshes"
@@ -37,21 +38,16 @@ def hosp_weekly_report(
     period overview tables, and return the weekly comparison."""
     current = ingest_feed(spark, HOSP_FEED, feed_path, feeds)
     panel = cohorts.weekly_panel(current)
-    overview = cohorts.cohort_overview(panel).persist()
-    # One row per region, age class and status.
-    shares = cohorts.period_shares(overview).persist()
-    try:
-        reports.commit(
-            {
-                "cohort_overview": Change(overview),
-                "comparison_by_age": Change(cohorts.comparison_by_age(panel)),
-                "period_shares": Change(shares),
-                "period_overview": Change(cohorts.period_overview(shares)),
-            }
-        )
-    finally:
-        shares.unpersist()
-        overview.unpersist()
+    overview = written(cohorts.cohort_overview(panel), "overview")
+    shares = written(cohorts.period_shares(overview), "period-shares")
+    reports.commit(
+        {
+            "cohort_overview": Change(overview),
+            "comparison_by_age": Change(cohorts.comparison_by_age(panel)),
+            "period_shares": Change(shares),
+            "period_overview": Change(cohorts.period_overview(shares)),
+        }
+    )
     return cohorts.comparison_by_week(reports.read("comparison_by_age"))
 
 
@@ -87,23 +83,16 @@ def chart_refresh(
     hosp = ingest_feed(spark, HOSP_FEED, hosp_path, feeds)
     deaths = ingest_feed(spark, DEATH_FEED, death_path, feeds)
     panel = cohorts.weekly_panel(hosp)
-    overview = cohorts.cohort_overview(panel).persist()
-    try:
-        shares = cohorts.period_overview(cohorts.period_shares(overview))
-        datasets = {
-            "hosp_incidence_series": charts.incidence_series(overview),
-            "actual_vs_counterfactual": charts.actual_vs_counterfactual(overview),
-            "counterfactual_by_week_number": charts.counterfactual_by_week_number(
-                cohorts.counterfactual(panel)
-            ),
-            "death_incidence_series": charts.incidence_series(
-                cohorts.weekly_panel(deaths), since=False
-            ),
-            "share_comparison": charts.share_comparison(shares),
-        }
-        reports.commit({name: Change(df) for name, df in datasets.items()})
-    finally:
-        overview.unpersist()
+    overview = written(cohorts.cohort_overview(panel), "overview")
+    shares = cohorts.period_overview(cohorts.period_shares(overview))
+    datasets = {
+        "hosp_incidence_series": charts.incidence_series(overview),
+        "actual_vs_counterfactual": charts.actual_vs_counterfactual(overview),
+        "counterfactual_by_week_number": charts.counterfactual_by_week_number(cohorts.counterfactual(panel)),
+        "death_incidence_series": charts.incidence_series(cohorts.weekly_panel(deaths), since=False),
+        "share_comparison": charts.share_comparison(shares),
+    }
+    reports.commit({name: Change(df) for name, df in datasets.items()})
     summary = None
     for name in datasets:
         counted = (

@@ -270,30 +270,31 @@ def canton_rolling_tests(current: DataFrame, days: int = 7) -> DataFrame:
     divides by, adds up each district's greatest one in the frame, so a
     district that misses a day still counts.
 
-    Plan: the district sums combine map-side, so a canton holding a large
-    share of the districts does not load one task; the window then runs on
-    one row per canton and day, bounded by the calendar.
+    Plan: one window per district finds its greatest population in each frame;
+    only days that a district missed get a row of their own. The canton sums
+    combine map-side, so a canton holding a large share of the districts does not
+    load one task; the last window then runs on one row per canton and day,
+    bounded by the calendar.
     """
     districts = current.withColumn("canton", trim_to_null("canton")).where(F.col("canton").isNotNull())
-    # A district's population counts on its day and on the days whose frame reaches back to it.
-    reached = districts.select(
-        "canton", "geoRegion", "pop", "entries", "entries_pos", "datum",
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later"),
+    district = ["canton", "geoRegion"]
+    following = F.lead("datum").over(Window.partitionBy(*district).orderBy(F.unix_date("datum")))
+    # The row's day and the missing days after it whose frame reaches back to it.
+    until_next = F.least(F.coalesce(F.datediff(following, "datum"), F.lit(days)), F.lit(days))
+    daily = (
+        districts.select(*district, "datum", "pop", "entries", "entries_pos", until_next.alias("span"))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        .withColumn("datum", F.date_add("datum", F.col("later")))
+        .withColumn("pop", F.max(F.when(F.col("later") == 0, F.col("pop"))).over(day_frame(district, "datum", days)))
     )
     own = F.col("later") == 0
-    by_district = reached.groupBy("canton", F.date_add("datum", F.col("later")).alias("datum"), "geoRegion").agg(
-        F.max("pop").alias("pop"),
-        F.count(F.when(own, F.lit(1))).alias("rows"),
-        F.sum(F.when(own, F.col("entries"))).alias("entries"),
-        F.sum(F.when(own, F.col("entries_pos"))).alias("entries_pos"),
-    )
-    missing = (F.col("rows") > 0) & (F.col("entries").isNull() | F.col("entries_pos").isNull())
+    missing = own & (F.col("entries").isNull() | F.col("entries_pos").isNull())
     totals = (
-        by_district.groupBy("canton", "datum")
+        daily.groupBy("canton", "datum")
         .agg(
-            F.sum("rows").alias("districts"),
-            F.sum("entries").alias("tests"),
-            F.sum("entries_pos").alias("positives"),
+            F.count(F.when(own, F.lit(1))).alias("districts"),
+            F.sum(F.when(own, F.col("entries"))).alias("tests"),
+            F.sum(F.when(own, F.col("entries_pos"))).alias("positives"),
             F.count(F.when(missing, F.lit(1))).alias("null_rows"),
             F.sum("pop").alias("population"),
         )

@@ -2,12 +2,15 @@
 
 Exports may come as several files whose columns are in different orders,
 with fields padded by spaces and missing values written as ``NA`` or left
-empty. Spark's CSV reader binds columns by position after the first file's
-header, so files are read as text instead: each line is split as CSV, and every
-data line takes its columns by the position its own file's header gives them. Then values are
-trimmed, ``NA`` and empty fields become NULL, and each column is cast to its
-declared type (counts through a double, so ``1e5`` reads as 100000).
-Known limit: a quoted field may not span lines.
+empty. Spark's CSV reader binds columns by position, so each file's header is read
+first, and every record takes its columns by the position its own file's header
+gives them. Then values are trimmed, ``NA`` and empty fields become NULL, and each
+column is cast to its declared type (counts through a double, so ``1e5`` reads as
+100000).
+
+Large files are split at line ends and read by many tasks. That cannot work where
+quoted fields hold line breaks; ``multi_line`` reads such records whole, with each
+file in one task.
 """
 
 from __future__ import annotations
@@ -37,6 +40,17 @@ def _fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(0)), plain)
 
 
+def _whole_records(spark: SparkSession, path: str | list[str], width: int) -> DataFrame:
+    """Each file's path and the fields of its records after the header, line breaks inside quotes included."""
+    names = [f"_{k}" for k in range(width)]
+    return (
+        spark.read.schema(", ".join(f"{name} string" for name in names))
+        .options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True, recursiveFileLookup=True)
+        .csv(path)
+        .select(F.col("_metadata.file_path").alias("_file"), F.array(*map(trim_to_null, names)).alias("_fields"))
+    )
+
+
 def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
         as_double = text.try_cast("double")
@@ -55,13 +69,15 @@ def read_feed_csv(
     schema: T.StructType,
     missing: Sequence[str] = MISSING,
     file_column: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headed CSV files under ``path``; one row per record, columns by header name.
 
     The first line of each file is its header. Columns that the schema does not
     name are ignored, and named ones that a file lacks are NULL in its records. A
     file whose header has none of the names raises an error. With ``file_column``,
-    a last column of that name holds the path of the record's file.
+    a last column of that name holds the path of the record's file. With
+    ``multi_line``, a quoted field may hold line breaks (the header may not).
     """
     names = [f.name for f in schema.fields]
     lines = (
@@ -80,8 +96,12 @@ def read_feed_csv(
     known = F.arrays_overlap(F.array_compact(header), F.array(*map(F.lit, names)))
     unknown = F.raise_error(F.concat(F.lit("no known column in the header of "), F.col("_file")))
     headers = first.select("_file", F.when(known, header).otherwise(unknown.cast("array<string>")).alias("_header"))
+    if multi_line:
+        records = _whole_records(spark, path, headers.agg(F.max(F.size("_header"))).first()[0] or 1)
+    else:
+        records = lines.select("_file", _fields(F.col("value")).alias("_fields"))
     # One short row per file: adaptive execution broadcasts it or splits a large file's side.
-    data = lines.select("_file", _fields(F.col("value")).alias("_fields")).join(headers, "_file").where("_fields != _header")
+    data = records.join(headers, "_file").where("_fields != _header")
     values = {}
     for field in schema.fields:
         position = F.array_position(F.col("_header"), field.name).cast("int")
