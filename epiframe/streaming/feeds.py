@@ -54,9 +54,10 @@ def read_feed_stream(
     return reader.parquet(stream_source(spark, path))
 
 
-def _run(
+def run_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
+    """Hand every micro-batch that the stream has now to ``handle``, with its epoch."""
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
@@ -81,7 +82,7 @@ def tests_stream_current(
     """Keep the current daily test table up to date from the feed read as a stream."""
     feeds = TableStore(spark, f"{root}/feeds")
     stream = read_feed_stream(spark, feed_path, TESTS_FEED.schema, max_files_per_trigger)
-    _run(stream, f"{root}/_offsets/tests_current", _merging(feeds, TESTS_FEED))
+    run_batches(stream, f"{root}/_offsets/tests_current", _merging(feeds, TESTS_FEED))
     return read_current(feeds, TESTS_FEED)
 
 
@@ -202,7 +203,7 @@ def tests_stream_trends(
     feeds = TableStore(spark, f"{root}/feeds")
     reports = TableStore(spark, f"{root}/reports")
     stream = read_feed_stream(spark, feed_path, TESTS_FEED.schema, max_files_per_trigger)
-    _run(
+    run_batches(
         stream, f"{root}/_offsets/tests_trends",
         _merging(feeds, TESTS_FEED, lambda batch, epoch: refresh_trends(feeds, reports, batch, epoch)),
     )
@@ -231,7 +232,7 @@ def canton_stream_daily(
         )
 
     stream = read_feed_stream(spark, feed_path, TESTS_FEED.schema, max_files_per_trigger)
-    _run(stream, f"{root}/_offsets/canton_daily", _merging(feeds, TESTS_FEED, refresh))
+    run_batches(stream, f"{root}/_offsets/canton_daily", _merging(feeds, TESTS_FEED, refresh))
     if not reports.has("canton_daily"):
         return daily.canton_daily_tests(read_current(feeds, TESTS_FEED))
     return reports.read("canton_daily")
@@ -244,7 +245,7 @@ def hosp_stream_overview(
     feeds = TableStore(spark, f"{root}/feeds")
     reports = TableStore(spark, f"{root}/reports")
     stream = read_feed_stream(spark, feed_path, HOSP_FEED.schema, max_files_per_trigger)
-    _run(
+    run_batches(
         stream, f"{root}/_offsets/hosp_overview",
         _merging(feeds, HOSP_FEED, lambda batch, epoch: refresh_overview(feeds, reports, batch, epoch)),
     )
