@@ -1,6 +1,7 @@
 """Plan checks: built-in expressions only, pushdown to the scan, few shuffles."""
 
 import os
+import re
 
 import pytest
 
@@ -55,3 +56,8 @@ def test_the_latest_weeks_are_found_without_another_scan(spark, data_root, name)
     result.collect()
     final = _plan(result).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final or final.count("FileScan") == 1
+
+
+def test_canton_windows_sort_each_district_once(spark, data_root):
+    plan = _plan(A.canton_rolling_tests(spark, os.path.join(data_root, "sf0.001")))
+    assert len(re.findall(r"Sort \[canton#\d+ ASC NULLS FIRST, geoRegion#\d+", plan)) == 1
