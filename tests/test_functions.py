@@ -66,6 +66,14 @@ def test_round_half_even_matches_exact_rational_rounding(spark, values):
             assert row[f"r{d}"] == round_half_even_py(row.x, d)
 
 
+def test_rounding_to_whole_numbers_evaluates_its_value_once(spark):
+    values = [-0.3, -0.0, 0.49999999999999994, -1.5, 2.0**52 + 1, -1e300, math.inf]
+    df = spark.createDataFrame([(v,) for v in values], "x double").select(round_half_even("x").alias("r"))
+    assert [str(row.r) for row in df.collect()] == ["0.0", "0.0", "0.0", "-2.0", str(2.0**52 + 1), "-1e+300", "inf"]
+    plan = df._jdf.queryExecution().analyzed()
+    assert plan.expressions().mkString().count("x#") == 1
+
+
 def test_strict_sum_is_null_with_a_null_term(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), ("b", 2), ("b", 3)], "k string, v long")
     got = dict(df.groupBy("k").agg(strict_sum("v").alias("s")).collect())
